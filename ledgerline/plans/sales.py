@@ -38,10 +38,13 @@ MONTHLY_COLUMNS = [
 REGION = ["country_region_code", "region"]
 
 
-def sold_orders(t: Mapping[str, DataFrame], orders: DataFrame | None = None) -> DataFrame:
+def sold_orders(
+    t: Mapping[str, DataFrame], orders: DataFrame | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Order rows with the territory they were sold in and their month.
 
     Rows whose ``territory_id`` is NULL or unknown drop out (inner join).
+    Only the columns the monthly figures need, plus ``extra``, are read.
     """
     orders = t["salesorderheader"] if orders is None else orders
     territory = F.broadcast(
@@ -53,7 +56,7 @@ def sold_orders(t: Mapping[str, DataFrame], orders: DataFrame | None = None) ->
         )
     )
     return orders.select(
-        "territory_id", "customer_id", "sales_person_id", "total_due", "order_date"
+        "territory_id", "customer_id", "sales_person_id", "total_due", "order_date", *extra
     ).join(territory, "territory_id").withColumn("order_month", month_end("order_date"))
 
 
