@@ -89,12 +89,15 @@ def monthly_sales_cumulative(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def rank_months(base: DataFrame) -> DataFrame:
+    """Monthly rows with exact ``total_w_tax`` -> rounded total, rank and running sum."""
+    out = with_rank(_cumulative(base), "exact_total", REGION, "country_sales_rank")
+    return out.select(*MONTHLY_COLUMNS, "country_sales_rank", "cumulative_sum")
+
+
 def ranked_months(spark: SparkSession, tables: Tables) -> DataFrame:
     """Cumulative monthly rows plus the rank (with gaps) of the exact total in its region."""
-    out = with_rank(
-        _cumulative(monthly_territory_base(spark, tables)), "exact_total", REGION, "country_sales_rank"
-    )
-    return out.select(*MONTHLY_COLUMNS, "country_sales_rank", "cumulative_sum")
+    return rank_months(monthly_territory_base(spark, tables))
 
 
 def monthly_sales_ranked(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -115,3 +115,16 @@ def read_latest(
     """The newest complete version of ``table``, or None when there is none."""
     path = latest_path(spark, table)
     return None if path is None else read_version(spark, path, schema)
+
+
+def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Union of every complete version of ``table`` (one per key).
+
+    Used for append-style tables where each version holds one micro-batch.
+    """
+    paths = {}
+    for key, path in _versions(spark, table):
+        paths.setdefault(key, path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths.values())
