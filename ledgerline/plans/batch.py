@@ -83,3 +83,28 @@ def merge_order_revisions_job(
     root = (out_root or work_root(spark)) + "/current_orders"
     path = publish(orders.merge_order_revisions(spark, t), root, key=run_key)
     return read_version(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# The same results in plain SQL over the raw tables (used as a test oracle).
+# ---------------------------------------------------------------------------
+
+SALES_REPORTS_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({sql}) r"
+    for name, sql in [
+        ("customer_overview", customers.CUSTOMER_OVERVIEW_SQL),
+        ("top_inactive_customers", customers.TOP_INACTIVE_CUSTOMERS_SQL),
+        ("customer_activity_status", customers.CUSTOMER_ACTIVITY_STATUS_SQL),
+        ("active_high_value_customers", customers.ACTIVE_HIGH_VALUE_CUSTOMERS_SQL),
+        ("monthly_sales", sales.MONTHLY_SALES_SQL),
+        ("monthly_sales_cumulative", sales.MONTHLY_SALES_CUMULATIVE_SQL),
+        ("monthly_sales_ranked", sales.MONTHLY_SALES_RANKED_SQL),
+        ("monthly_sales_with_tax", tax.MONTHLY_SALES_WITH_TAX_SQL),
+    ]
+)
+
+CUSTOMER_PROFILE_EXPORT_SQL = f"""
+SELECT country, COUNT(*) AS customers
+FROM ({customers.CUSTOMER_ACTIVITY_STATUS_EXACT_SQL}) s
+GROUP BY country
+"""

@@ -84,3 +84,14 @@ def ingest_sales_tables(
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
     )
+
+
+# The same counts in plain SQL over the raw tables (used as a test oracle).
+# The stored tables already carry the declared types, so only a NULL
+# identifying column rejects a row.
+INGEST_SALES_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+    f"COUNT({schema.fields[0].name}) AS rows_written, "
+    f"COUNT(*) - COUNT({schema.fields[0].name}) AS rows_rejected FROM {name}"
+    for name, schema in TABLE_SCHEMAS.items()
+)
