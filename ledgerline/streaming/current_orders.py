@@ -27,13 +27,16 @@ from ledgerline.streaming.batches import (
 STATE_SCHEMA = T.StructType(
     TABLE_SCHEMAS["order_revision"].fields + [T.StructField("_from_feed", T.IntegerType())]
 )
-_WINNER_ORDER = [F.col("revision_number").desc_nulls_last(), F.col("_from_feed").desc()]
+
+
+def _winner_order():
+    return [F.col("revision_number").desc_nulls_last(), F.col("_from_feed").desc()]
 
 
 def _merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     changes = batch.select(*ORDER_COLUMNS, "change_op", F.lit(1).alias("_from_feed"))
     rows = changes if previous is None else previous.unionByName(changes)
-    return latest_per_key(rows, ["sales_order_id"], _WINNER_ORDER)
+    return latest_per_key(rows, ["sales_order_id"], _winner_order())
 
 
 def current_orders_view(state: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def stream_current_orders(
     initial = latest_per_key(
         header.select(*ORDER_COLUMNS, F.lit("upsert").alias("change_op"), F.lit(0).alias("_from_feed")),
         ["sales_order_id"],
-        _WINNER_ORDER,
+        _winner_order(),
     )
     publish(initial, state_table, key=INITIAL_KEY)
     feed = read_file_stream(
