@@ -31,16 +31,37 @@ def sales_reports_batch(
 ) -> DataFrame:
     """Build the eight reports and write each to its own table; return row counts.
 
-    Each report becomes visible only when its version is fully committed,
-    so a stopped run leaves the previous tables in place.  Rerunning with
-    the same ``run_key`` skips reports already committed by that run.
+    The two shared stages (the customer base and the exact monthly base)
+    are written once under ``stages/`` and the reports that need them read
+    that written table, so each stage is computed a single time and the
+    reports' plans start from a short lineage.  Each report becomes visible
+    only when its version is fully committed, so a stopped run leaves the
+    previous tables in place; rerunning with the same ``run_key`` skips
+    stages and reports that run already committed.
     """
     t = as_tables(spark, tables)
     root = (out_root or work_root(spark)) + "/reports"
     key = run_key or new_key()
+    base = read_version(
+        spark, publish(customers.customer_base(spark, t), f"{root}/stages/customer_base", key=key)
+    )
+    monthly_base = read_version(
+        spark,
+        publish(sales.monthly_territory_base(spark, t), f"{root}/stages/monthly_territory_base", key=key),
+    )
+    builds: dict[str, Callable[[], DataFrame]] = {
+        "customer_overview": lambda: customers.overview_from_base(base),
+        "top_inactive_customers": lambda: customers.top_inactive_from_base(base),
+        "customer_activity_status": lambda: customers.activity_status_from_base(base),
+        "active_high_value_customers": lambda: customers.active_high_value_customers(spark, t),
+        "monthly_sales": lambda: sales.monthly_sales(spark, t),
+        "monthly_sales_cumulative": lambda: sales.cumulative_from_base(monthly_base),
+        "monthly_sales_ranked": lambda: sales.ranked_from_base(monthly_base),
+        "monthly_sales_with_tax": lambda: tax.monthly_sales_with_tax(spark, t),
+    }
     counts = []
-    for name, build in SALES_REPORTS.items():
-        path = publish(build(spark, t), f"{root}/{name}", key=key)
+    for name in SALES_REPORTS:
+        path = publish(builds[name](), f"{root}/{name}", key=key)
         counts.append((name, read_version(spark, path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 

@@ -81,11 +81,25 @@ def _cumulative(base: DataFrame) -> DataFrame:
     return with_running_total(rounded, "total_w_tax", REGION, "order_month", "cumulative_sum")
 
 
+def cumulative_from_base(base: DataFrame) -> DataFrame:
+    """Monthly rows with exact ``total_w_tax`` -> rounded total and running sum, sorted."""
+    return _cumulative(base).select(*MONTHLY_COLUMNS, "cumulative_sum").orderBy(
+        "country_region_code", "region", F.col("order_month").asc_nulls_first()
+    )
+
+
 def monthly_sales_cumulative(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly totals rounded to whole units with their running sum per region."""
-    out = _cumulative(monthly_territory_base(spark, tables))
-    return out.select(*MONTHLY_COLUMNS, "cumulative_sum").orderBy(
-        "country_region_code", "region", F.col("order_month").asc_nulls_first()
+    return cumulative_from_base(monthly_territory_base(spark, tables))
+
+
+def ranked_from_base(base: DataFrame) -> DataFrame:
+    """Ranked monthly rows from exact monthly totals, in report order."""
+    return rank_months(base).orderBy(
+        "country_region_code",
+        "region",
+        "country_sales_rank",
+        F.col("order_month").asc_nulls_first(),
     )
 
 
@@ -102,12 +116,7 @@ def ranked_months(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def monthly_sales_ranked(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly sales per region with running total and each month's revenue rank."""
-    return ranked_months(spark, tables).orderBy(
-        "country_region_code",
-        "region",
-        "country_sales_rank",
-        F.col("order_month").asc_nulls_first(),
-    )
+    return ranked_from_base(monthly_territory_base(spark, tables))
 
 
 def region_best_month(spark: SparkSession, tables: Tables) -> DataFrame:

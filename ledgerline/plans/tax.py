@@ -148,20 +148,66 @@ def country_tax_profile(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def monthly_sales_by_tax_rate(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Monthly sales per region and tax rate; revenue counts once per matching tax row."""
+    """Monthly sales per region and tax rate; revenue counts once per matching tax row.
+
+    Revenue is summed per (month, territory) before the join to the
+    per-(territory, rate) multipliers, so the rate fan-out happens on
+    aggregated rows.  The three distinct counts come from one exploded
+    (kind, id) column and a single distinct aggregate, which Spark plans in
+    two phases hashed on the id, so even a very large month and region is
+    spread over many tasks; mixing several distinct counts with a plain sum
+    in one aggregate would instead replicate every row once per aggregate.
+    """
     t = as_tables(spark, tables)
     multipliers = F.broadcast(
         territory_tax_multipliers(spark, t).select("territory_id", "tax_rate", "tax_rows")
     )
-    rows = sold_orders(t, extra=("sales_order_id",))
+    sold = sold_orders(t, extra=("sales_order_id",))
+    keys = ["order_month", *REGION, "tax_rate"]
+    no_count = F.lit(None).cast("bigint").alias("n")
+    no_revenue = F.lit(None).cast("decimal(38,4)").alias("revenue")
+
+    revenue = (
+        sold.groupBy("order_month", "territory_id", *REGION)
+        .agg(F.sum("total_due").alias("territory_total"))
+        .join(multipliers, "territory_id")
+        .select(
+            *keys,
+            F.lit("r").alias("kind"),
+            no_count,
+            (F.col("territory_total") * F.col("tax_rows")).cast("decimal(38,4)").alias("revenue"),
+        )
+    )
+    ids = sold.select(
+        "order_month",
+        "territory_id",
+        *REGION,
+        F.explode(
+            F.array(
+                F.struct(F.lit("o").alias("kind"), F.col("sales_order_id").alias("id")),
+                F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id")),
+                F.struct(F.lit("s").alias("kind"), F.col("sales_person_id").alias("id")),
+            )
+        ).alias("e"),
+    ).where(F.col("e.id").isNotNull())
+    counts = (
+        ids.join(multipliers, "territory_id")
+        .groupBy(*keys, F.col("e.kind").alias("kind"))
+        .agg(F.count_distinct("e.id").cast("bigint").alias("n"))
+        .select(*keys, "kind", "n", no_revenue)
+    )
+
+    def count_of(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("bigint")
+
     return (
-        rows.join(multipliers, "territory_id")
-        .groupBy("order_month", *REGION, "tax_rate")
+        counts.unionByName(revenue)
+        .groupBy(*keys)
         .agg(
-            F.count_distinct("sales_order_id").cast("bigint").alias("number_orders"),
-            F.count_distinct("customer_id").cast("bigint").alias("number_customers"),
-            F.count_distinct("sales_person_id").cast("bigint").alias("no_sales_persons"),
-            F.sum(F.col("total_due") * F.col("tax_rows")).cast("decimal(29,4)").alias("total_w_tax"),
+            count_of("o").alias("number_orders"),
+            count_of("c").alias("number_customers"),
+            count_of("s").alias("no_sales_persons"),
+            F.sum("revenue").cast("decimal(29,4)").alias("total_w_tax"),
         )
     )
 
