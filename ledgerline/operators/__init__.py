@@ -1,6 +1,7 @@
 """Reusable DataFrame transforms that the reports are built from."""
 
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.operators.lookup import small_lookup
 from ledgerline.operators.monthly import month_range, monthly_rollup
 from ledgerline.operators.rolling import rolling_active_pairs
 from ledgerline.operators.windows import with_rank, with_running_total
@@ -10,6 +11,7 @@ __all__ = [
     "month_range",
     "monthly_rollup",
     "rolling_active_pairs",
+    "small_lookup",
     "with_rank",
     "with_running_total",
 ]

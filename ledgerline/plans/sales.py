@@ -1,8 +1,8 @@
 """Monthly sales per country and sales region, and related order rollups.
 
 All monthly reports share one shape: each order header row is joined to
-the sales territory where it was sold (a fixed-size table, so it is
-broadcast and the join never shuffles the orders), labelled with the last
+the sales territory where it was sold (a small table, broadcast once
+its size is checked, so the join never shuffles the orders), labelled with the last
 day of its order month, and aggregated.  Running totals and ranks are then
 computed on the aggregated rows, one small window partition per region.
 """
@@ -19,6 +19,7 @@ from ledgerline.operators import (
     month_range,
     monthly_rollup,
     rolling_active_pairs,
+    small_lookup,
     with_rank,
     with_running_total,
 )
@@ -47,7 +48,7 @@ def sold_orders(
     Only the columns the monthly figures need, plus ``extra``, are read.
     """
     orders = t["salesorderheader"] if orders is None else orders
-    territory = F.broadcast(
+    territory = small_lookup(
         t["salesterritory"].select(
             "territory_id",
             F.col("name").alias("region"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import half_up_ratio
-from ledgerline.operators import with_rank, with_running_total
+from ledgerline.operators import small_lookup, with_rank, with_running_total
 from ledgerline.plans.sales import (
     MONTHLY_COLUMNS,
     MONTHLY_SALES_RANKED_SQL,
@@ -159,8 +159,9 @@ def monthly_sales_by_tax_rate(spark: SparkSession, tables: Tables) -> DataFrame:
     in one aggregate would instead replicate every row once per aggregate.
     """
     t = as_tables(spark, tables)
-    multipliers = F.broadcast(
-        territory_tax_multipliers(spark, t).select("territory_id", "tax_rate", "tax_rows")
+    multipliers = small_lookup(
+        territory_tax_multipliers(spark, t).select("territory_id", "tax_rate", "tax_rows"),
+        bound=t["salestaxrate"],
     )
     sold = sold_orders(t, extra=("sales_order_id",))
     keys = ["order_month", *REGION, "tax_rate"]
@@ -220,8 +221,9 @@ def monthly_sales_with_tax(spark: SparkSession, tables: Tables) -> DataFrame:
     merge, mean rate over those rows, and a dense rank on the exact total.
     """
     t = as_tables(spark, tables)
-    coverage = F.broadcast(
-        tax_coverage(spark, t).select("country_region_code", "perc_provinces_w_tax")
+    coverage = small_lookup(
+        tax_coverage(spark, t).select("country_region_code", "perc_provinces_w_tax"),
+        bound=t["stateprovince"],
     )
     by_country = Window.partitionBy("country_region_code")
     rows = (
@@ -252,7 +254,7 @@ def monthly_sales_with_tax(spark: SparkSession, tables: Tables) -> DataFrame:
 def monthly_sales_with_tax_exact(spark: SparkSession, tables: Tables) -> DataFrame:
     """``monthly_sales_ranked`` with the country tax profile attached; no tax fan-out."""
     t = as_tables(spark, tables)
-    profile = F.broadcast(country_tax_profile(spark, t))
+    profile = small_lookup(country_tax_profile(spark, t), bound=t["stateprovince"])
     return (
         ranked_months(spark, t)
         .join(profile, "country_region_code", "left")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.operators import small_lookup
 from ledgerline.plans import customers, orders, sales, tax
 
 REPORTS = [
@@ -67,3 +69,22 @@ def test_monthly_scan_reads_only_needed_columns(spark, sf001):
 def test_fixed_size_geography_is_broadcast(spark, sf001):
     assert "BroadcastExchange" in executed(sales.monthly_sales(spark, sf001))
     assert "BroadcastExchange" in executed(customers.customer_base(spark, sf001))
+
+
+def _join_kinds(spark, lookup):
+    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
+    plan = facts.join(lookup, "k")._jdf.queryExecution().executedPlan().toString()
+    return "BroadcastHashJoin" in plan, "SortMergeJoin" in plan
+
+
+def test_small_lookup_broadcasts_only_within_its_bound(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = spark.range(10).withColumnRenamed("id", "k")
+        assert _join_kinds(spark, small_lookup(keys, max_rows=10)) == (True, False)
+        assert _join_kinds(spark, small_lookup(keys, max_rows=9)) == (False, True)
+        big = spark.range(50)
+        assert _join_kinds(spark, small_lookup(keys, max_rows=10, bound=big)) == (False, True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
