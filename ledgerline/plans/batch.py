@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from ledgerline.sources.store import new_key, publish, read_version, work_root
 
 Tables = str | Mapping[str, DataFrame]
 
+# Reports written at the same time; each is its own Spark job, so the
+# scheduler fills the slots one report leaves idle in its last stages.
+CONCURRENT_WRITES = 4
+
 # The eight customer and territory reports, in report order.
 SALES_REPORTS: dict[str, Callable[[SparkSession, Tables], DataFrame]] = {
     "customer_overview": customers.customer_overview,
@@ -34,7 +39,8 @@ def sales_reports_batch(
     The two shared stages (the customer base and the exact monthly base)
     are written once under ``stages/`` and the reports that need them read
     that written table, so each stage is computed a single time and the
-    reports' plans start from a short lineage.  Each report becomes visible
+    reports' plans start from a short lineage.  The stages, and then the
+    reports, are written as concurrent Spark jobs.  Each report becomes visible
     only when its version is fully committed, so a stopped run leaves the
     previous tables in place; rerunning with the same ``run_key`` skips
     stages and reports that run already committed.
@@ -42,13 +48,15 @@ def sales_reports_batch(
     t = as_tables(spark, tables)
     root = (out_root or work_root(spark)) + "/reports"
     key = run_key or new_key()
-    base = read_version(
-        spark, publish(customers.customer_base(spark, t), f"{root}/stages/customer_base", key=key)
-    )
-    monthly_base = read_version(
-        spark,
-        publish(sales.monthly_territory_base(spark, t), f"{root}/stages/monthly_territory_base", key=key),
-    )
+    stages = {
+        "customer_base": lambda: customers.customer_base(spark, t),
+        "monthly_territory_base": lambda: sales.monthly_territory_base(spark, t),
+    }
+    with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+        base, monthly_base = pool.map(
+            lambda name: read_version(spark, publish(stages[name](), f"{root}/stages/{name}", key=key)),
+            stages,
+        )
     builds: dict[str, Callable[[], DataFrame]] = {
         "customer_overview": lambda: customers.overview_from_base(base),
         "top_inactive_customers": lambda: customers.top_inactive_from_base(base),
@@ -59,10 +67,13 @@ def sales_reports_batch(
         "monthly_sales_ranked": lambda: sales.ranked_from_base(monthly_base),
         "monthly_sales_with_tax": lambda: tax.monthly_sales_with_tax(spark, t),
     }
-    counts = []
-    for name in SALES_REPORTS:
+
+    def write(name: str) -> tuple[str, int]:
         path = publish(builds[name](), f"{root}/{name}", key=key)
-        counts.append((name, read_version(spark, path).count()))
+        return name, read_version(spark, path).count()
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        counts = list(pool.map(write, SALES_REPORTS))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
