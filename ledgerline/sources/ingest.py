@@ -12,6 +12,8 @@ never double rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from pyspark.sql import types as T
 from ledgerline.sources.schemas import TABLE_SCHEMAS
 from ledgerline.sources.store import new_key, publish, read_version, work_root
 
+# Tables ingested at the same time, each as its own Spark jobs; the small
+# lookup tables would otherwise leave most task slots idle.
+CONCURRENT_TABLES = 4
+
 REJECT_SCHEMA = T.StructType(
     [T.StructField("original", T.StringType()), T.StructField("reason", T.StringType())]
 )
@@ -63,8 +69,9 @@ def ingest_sales_tables(
     """
     root = (out_root or work_root(spark)) + "/ingest"
     key = run_key or new_key()
-    counts = []
-    for name, schema in TABLE_SCHEMAS.items():
+
+    def ingest_one(name: str) -> tuple[str, int, int, int]:
+        schema = TABLE_SCHEMAS[name]
         raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
         checked = typed_with_reasons(raw, schema)
         accepted = checked.where(F.col("_reason") == "").select(*schema.fieldNames())
@@ -73,14 +80,15 @@ def ingest_sales_tables(
         )
         typed_path = publish(accepted, f"{root}/typed/{name}", key=key)
         rejected_path = publish(rejected, f"{root}/rejected/{name}", key=key)
-        counts.append(
-            (
-                name,
-                raw.count(),
-                read_version(spark, typed_path, schema).count(),
-                read_version(spark, rejected_path, REJECT_SCHEMA).count(),
-            )
+        return (
+            name,
+            raw.count(),
+            read_version(spark, typed_path, schema).count(),
+            read_version(spark, rejected_path, REJECT_SCHEMA).count(),
         )
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
+        counts = list(pool.map(ingest_one, TABLE_SCHEMAS))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
     )
