@@ -6,8 +6,10 @@ the declared types with ``try_cast``.  A row is rejected when its first
 (identifying) column is NULL or when a non-NULL value cannot be held in its
 declared type.  Accepted rows are written unchanged, repeated rows
 included; rejected rows keep their original values as JSON with the
-reasons.  Both are published as new versions, so reruns and resumed runs
-never double rows.
+reasons.  Each table is scanned once: both outcomes are written by one job
+into one version, split by the ``outcome`` partition column, and read back
+with ``read_typed`` and ``read_rejected``.  Versions are published new, so
+reruns and resumed runs never double rows.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.schemas import TABLE_SCHEMAS
-from ledgerline.sources.store import new_key, publish, read_version, work_root
+from ledgerline.sources.store import latest_path, new_key, publish, read_version, work_root
 
 # Tables ingested at the same time, each as its own Spark jobs; the small
 # lookup tables would otherwise leave most task slots idle.
 CONCURRENT_TABLES = 4
 
+# Values of the ``outcome`` partition column.
+TYPED = "typed"
+REJECTED = "rejected"
+
 REJECT_SCHEMA = T.StructType(
     [T.StructField("original", T.StringType()), T.StructField("reason", T.StringType())]
 )
@@ -55,6 +61,13 @@ def typed_with_reasons(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*typed, reason.alias("_reason"), original.alias("_original"))
 
 
+def _written_schema(schema: T.StructType) -> T.StructType:
+    """Declared columns, the reject columns and the ``outcome`` partition column."""
+    return T.StructType(
+        [*schema.fields, *REJECT_SCHEMA.fields, T.StructField("outcome", T.StringType())]
+    )
+
+
 def ingest_sales_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -63,9 +76,11 @@ def ingest_sales_tables(
 ) -> DataFrame:
     """Read, type-check and write the eleven raw tables; return per-table row counts.
 
-    Typed tables go to ``<out_root>/typed/<name>`` and rejects to
-    ``<out_root>/rejected/<name>``.  Passing the same ``run_key`` again
-    resumes a stopped run without rewriting tables it already committed.
+    Each table goes to ``<out_root>/ingest/<name>`` with its accepted rows
+    under ``outcome=typed`` and its rejects under ``outcome=rejected``.  The
+    counts are read back from what was written.  Passing the same
+    ``run_key`` again resumes a stopped run without rewriting tables it
+    already committed.
     """
     root = (out_root or work_root(spark)) + "/ingest"
     key = run_key or new_key()
@@ -74,18 +89,19 @@ def ingest_sales_tables(
         schema = TABLE_SCHEMAS[name]
         raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
         checked = typed_with_reasons(raw, schema)
-        accepted = checked.where(F.col("_reason") == "").select(*schema.fieldNames())
-        rejected = checked.where(F.col("_reason") != "").select(
-            F.col("_original").alias("original"), F.col("_reason").alias("reason")
+        accepted = F.col("_reason") == ""
+        rows = checked.select(
+            *schema.fieldNames(),
+            F.when(~accepted, F.col("_original")).alias("original"),
+            F.when(~accepted, F.col("_reason")).alias("reason"),
+            F.when(accepted, F.lit(TYPED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         )
-        typed_path = publish(accepted, f"{root}/typed/{name}", key=key)
-        rejected_path = publish(rejected, f"{root}/rejected/{name}", key=key)
-        return (
-            name,
-            raw.count(),
-            read_version(spark, typed_path, schema).count(),
-            read_version(spark, rejected_path, REJECT_SCHEMA).count(),
+        path = publish(rows, f"{root}/{name}", key=key, partition_by=["outcome"])
+        written = dict(
+            read_version(spark, path, _written_schema(schema)).groupBy("outcome").count().collect()
         )
+        typed, rejected = written.get(TYPED, 0), written.get(REJECTED, 0)
+        return name, typed + rejected, typed, rejected
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
         counts = list(pool.map(ingest_one, TABLE_SCHEMAS))
@@ -94,6 +110,25 @@ def ingest_sales_tables(
     )
 
 
+def _latest_outcome(spark: SparkSession, ingest_root: str, name: str, outcome: str) -> DataFrame:
+    path = latest_path(spark, f"{ingest_root.rstrip('/')}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no ingested version of {name} under {ingest_root}")
+    rows = read_version(spark, path, _written_schema(TABLE_SCHEMAS[name]))
+    return rows.where(F.col("outcome") == outcome)
+
+
+def read_typed(spark: SparkSession, ingest_root: str, name: str) -> DataFrame:
+    """The accepted rows of the newest ingested version of ``name``, with declared types."""
+    typed = _latest_outcome(spark, ingest_root, name, TYPED)
+    return typed.select(*TABLE_SCHEMAS[name].fieldNames())
+
+
+def read_rejected(spark: SparkSession, ingest_root: str, name: str) -> DataFrame:
+    """The rejected rows of the newest ingested version of ``name``: original JSON and reasons."""
+    return _latest_outcome(spark, ingest_root, name, REJECTED).select(*REJECT_SCHEMA.fieldNames())
+
+
 # The same counts in plain SQL over the raw tables (used as a test oracle).
 # The stored tables already carry the declared types, so only a NULL
 # identifying column rejects a row.

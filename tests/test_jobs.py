@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import batch, customers
 from ledgerline.sources import ingest
 from ledgerline.sources.schemas import TABLE_SCHEMAS
-from ledgerline.sources.store import _versions, read_latest
+from ledgerline.sources.store import _versions
 from tests.compare import spark_rows
 
 
@@ -37,15 +37,17 @@ def test_ingest_rejects_bad_rows_and_reruns_cleanly(spark, tmp_path):
     assert acct.rows_read == accounts.count() + 2
     assert acct.rows_rejected == 2 and acct.rows_written == accounts.count()
     assert all(r.rows_read == r.rows_written + r.rows_rejected for r in counts.values())
-    rejected = read_latest(spark, f"{out}/ingest/rejected/customer_account", ingest.REJECT_SCHEMA)
+    rejected = ingest.read_rejected(spark, f"{out}/ingest", "customer_account")
     assert sorted(r.reason for r in rejected.collect()) == ["bad_value:territory_id", "null_key"]
-    typed = read_latest(spark, f"{out}/ingest/typed/customer_account", TABLE_SCHEMAS["customer_account"])
+    typed = ingest.read_typed(spark, f"{out}/ingest", "customer_account")
     assert typed.schema["territory_id"].dataType.typeName() == "long"
+    assert typed.count() == accounts.count()
 
     again = {r.table_name: r.rows_written for r in ingest.ingest_sales_tables(spark, data, out).collect()}
     assert again == {k: v.rows_written for k, v in counts.items()}
-    typed = read_latest(spark, f"{out}/ingest/typed/salesorderheader", TABLE_SCHEMAS["salesorderheader"])
+    typed = ingest.read_typed(spark, f"{out}/ingest", "salesorderheader")
     assert typed.count() == counts["salesorderheader"].rows_written
+    assert typed.columns == TABLE_SCHEMAS["salesorderheader"].fieldNames()
 
 
 def test_resumed_batch_reuses_committed_reports(spark, sf001, tmp_path):
