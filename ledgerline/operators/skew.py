@@ -1,0 +1,72 @@
+"""Join many rows per key to a per-key table without gathering a hot key in one task.
+
+A plain equi-join shuffles every row of a key to one task.  When one key
+holds a large share of the rows (one customer with most of the links),
+that task does most of the work.  ``spread_join`` finds such keys from
+per-key row counts (a grouped count, which Spark combines map-side),
+gives their rows a bucket from a hash of other columns, copies the
+matching per-key rows once per bucket, and joins on (key, bucket).  A hot
+key is then split over ``buckets`` tasks; every other key keeps bucket 0
+and is joined exactly once.  When no key is hot the join is a plain
+equi-join.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.operators.lookup import LOOKUP_MAX_ROWS
+
+# Rows per key above which a key is split.
+HOT_KEY_ROWS = 1_000_000
+# Number of tasks a hot key is split over.
+SPREAD_BUCKETS = 64
+
+
+def spread_join(
+    many: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    key_rows: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    buckets: int = SPREAD_BUCKETS,
+) -> DataFrame:
+    """Inner join of ``many`` and ``per_key`` on ``key``, splitting hot keys.
+
+    ``key_rows`` has columns ``key`` and ``rows``: the number of ``many``
+    rows per key.  A key is hot when it has more than ``hot_rows`` rows.
+    The hot keys are counted first; with none, this is a plain join.  If
+    more than ``LOOKUP_MAX_ROWS`` keys are hot, the threshold is raised to
+    total rows / ``LOOKUP_MAX_ROWS``, so the list of hot keys is always
+    small enough to broadcast.  ``spread_by`` columns of ``many`` choose
+    the bucket of a hot key's row, so they should vary within a key.
+    """
+    hot_keys = key_rows.where(F.col("rows") > hot_rows)
+    found = hot_keys.limit(LOOKUP_MAX_ROWS + 1).count()
+    if found == 0:
+        return many.join(per_key, key)
+    if found > LOOKUP_MAX_ROWS:
+        total = key_rows.agg(F.sum("rows")).first()[0]
+        threshold = max(hot_rows, math.ceil(total / LOOKUP_MAX_ROWS))
+        hot_keys = key_rows.where(F.col("rows") > threshold)
+    hot = F.broadcast(hot_keys.select(key, F.lit(True).alias("_hot")))
+    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets))
+    many_b = (
+        many.join(hot, key, "left")
+        .withColumn("_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)).cast("long"))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0))
+    ).cast("array<long>")
+    per_key_b = (
+        per_key.join(hot, key, "left")
+        .withColumn("_bucket", F.explode(copies))
+        .drop("_hot")
+    )
+    return many_b.join(per_key_b, [key, "_bucket"]).drop("_bucket")

@@ -1,0 +1,54 @@
+"""The hot-key join gives the same rows as a plain join and splits hot keys."""
+
+from __future__ import annotations
+
+from collections import Counter
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from ledgerline.operators import spread_join
+from ledgerline.plans import customers
+
+
+def _frames(spark):
+    # Key 1 is hot (40 rows), key 2 has a repeated per-key row, key 3 has
+    # no per-key row, key 4 no many-side rows, and NULL keys never match.
+    many = [(1, i, f"a{i}") for i in range(40)]
+    many += [(2, 100, "b"), (2, 100, "b"), (2, 101, "c"), (3, 200, "d"), (None, 300, "e")]
+    per_key = [(1, "one"), (2, "two"), (2, "two"), (4, "four"), (None, "null")]
+    many_df = spark.createDataFrame(many, "k long, address_id long, city string")
+    per_key_df = spark.createDataFrame(per_key, "k long, label string")
+    key_rows = many_df.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+    return many_df, per_key_df, key_rows
+
+
+def _rows(df):
+    return Counter(tuple(r[c] for c in ("k", "address_id", "city", "label")) for r in df.collect())
+
+
+def test_spread_join_matches_plain_join(spark):
+    many, per_key, key_rows = _frames(spark)
+    plain = many.join(per_key, "k")
+    for hot_rows in (0, 5, 1_000_000):
+        spread = spread_join(many, per_key, "k", ["address_id"], key_rows, hot_rows=hot_rows, buckets=4)
+        assert _rows(spread) == _rows(plain)
+        assert sorted(spread.columns) == sorted(plain.columns)
+
+
+def test_hot_key_rows_take_several_buckets(spark):
+    many, per_key, key_rows = _frames(spark)
+    spread = spread_join(many, per_key, "k", ["address_id"], key_rows, hot_rows=5, buckets=4)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" in plan
+    bucket = F.pmod(F.xxhash64("address_id"), F.lit(4))
+    used = many.where(F.col("k") == 1).select(bucket.alias("b")).distinct().count()
+    assert used > 1
+
+
+def test_customer_reports_agree_when_every_customer_is_split(spark, odd_dir, monkeypatch):
+    base = Counter(customers.customer_base(spark, odd_dir).collect())
+    active = customers.active_high_value_customers(spark, odd_dir).collect()
+    monkeypatch.setattr(customers, "spread_join", partial(spread_join, hot_rows=0, buckets=4))
+    assert Counter(customers.customer_base(spark, odd_dir).collect()) == base
+    assert customers.active_high_value_customers(spark, odd_dir).collect() == active
