@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import small_lookup
+from ledgerline.operators import latest_per_key, small_lookup
 from ledgerline.plans import customers, orders, sales, tax
 
 REPORTS = [
@@ -88,3 +88,14 @@ def test_small_lookup_broadcasts_only_within_its_bound(spark):
         assert _join_kinds(spark, small_lookup(keys, max_rows=10, bound=big)) == (False, True)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_latest_row_per_key_is_cut_before_the_shuffle(spark):
+    # One key holds most rows; each map task must keep only its local winner.
+    rows = spark.range(10_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("k"),
+        F.col("id").alias("v"),
+    )
+    plan = latest_per_key(rows, ["k"], [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning"))
+    assert "Partial" in plan[partial : plan.index("\n", partial)]
