@@ -155,6 +155,26 @@ def territory_group_monthly_sales(spark: SparkSession, tables: Tables) -> DataFr
     )
 
 
+def online_offline_monthly_sales(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Monthly figures per sold-in region, split by the online order flag.
+
+    Online orders carry no salesperson, so the split shows how much of a
+    region's monthly revenue and customer base comes through the web shop
+    and how much through the sales force.  A NULL flag is its own group.
+    """
+    t = as_tables(spark, tables)
+    rows = sold_orders(t, extra=("online_order_flag",))
+    return monthly_rollup(rows, ["order_month", *REGION, "online_order_flag"]).select(
+        "order_month",
+        *REGION,
+        "online_order_flag",
+        "number_orders",
+        "number_customers",
+        "no_sales_persons",
+        "total_w_tax",
+    )
+
+
 def territory_sales_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's share of its country's monthly revenue.
 
@@ -350,6 +370,17 @@ FROM ({_SOLD_ORDERS_SQL}) s
 GROUP BY order_month, territory_group
 """
 
+ONLINE_OFFLINE_MONTHLY_SALES_SQL = """
+SELECT last_day(CAST(h.order_date AS DATE)) AS order_month,
+       t.country_region_code, t.name AS region, h.online_order_flag,
+       COUNT(*) AS number_orders,
+       COUNT(DISTINCT h.customer_id) AS number_customers,
+       COUNT(DISTINCT h.sales_person_id) AS no_sales_persons,
+       CAST(SUM(CAST(ROUND(h.total_due, 0) AS BIGINT)) AS BIGINT) AS total_w_tax
+FROM salesorderheader h JOIN salesterritory t ON h.territory_id = t.territory_id
+GROUP BY 1, 2, 3, 4
+"""
+
 TERRITORY_SALES_SHARE_SQL = f"""
 SELECT order_month, country_region_code, region, total_w_tax,
        CASE WHEN total_w_tax IS NULL OR s IS NULL OR s = 0 THEN NULL
