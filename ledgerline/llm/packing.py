@@ -9,6 +9,7 @@ give every document its place in the stream; a second pass cuts.
 from __future__ import annotations
 
 import os
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from ledgerline.llm.frames import stored
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
-#: Words whose ids a worker remembers; further words are encoded again in each batch.
-REMEMBERED_WORDS = 500_000
+#: Words, and their written forms, whose ids a worker remembers; what is beyond is worked out again in each batch.
+REMEMBERED_WORDS, REMEMBERED_FORMS = 1_000_000, 800_000
 
 
 def default_tokenizer() -> str:
@@ -30,8 +31,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _plain(form: str) -> tuple[str, str]:
+    """A written form as the lower-case word and the sign after it, which are encoded apart.
+
+    Other forms, and those with a letter whose lower case depends on its
+    place, stay as they are.
+    """
+    word, sign = (form[:-1], form[-1]) if form[-1] in ".," else (form, "")
+    low = word.lower()
+    return (low, sign) if low.isalpha() and "Σ" not in word else (form, "")
+
+
 class WordEncoder:
-    """Token ids of texts, for vocabularies that never join across white space.
+    """Token ids of texts, for lower-casing vocabularies that never join across white space.
 
     A text's ids are then the ids of its words in turn, so each word is
     encoded once and looked up afterwards. Ids are little-endian 32-bit.
@@ -42,18 +54,42 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
+        self.forms: dict[str, bytes] = {"": b""}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, encoded as one text and cut where a word ends."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        of_word = np.array(found.word_ids)
+        starts = np.flatnonzero(np.diff(of_word, prepend=-1)) * 4
+        if len(starts) != len(words):  # letters that the vocabulary's pattern does not take for letters
+            return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids, cuts = np.array(found.ids, "<u4").tobytes(), [*starts.tolist(), 4 * len(of_word)]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, forms: list[str]) -> list[bytes]:
+        """Ids of written forms that are not remembered."""
+        parts = [_plain(form) for form in forms]
+        new = sorted({part for pair in parts for part in pair} - self.words.keys(), key=str.isalpha)
+        words = self.words if len(self.words) + len(new) <= REMEMBERED_WORDS else {}
+        others = next((n for n, word in enumerate(new) if word.isalpha()), len(new))
+        for word, found in zip(new[:others], self.tokenizer.encode_batch_fast(new[:others], add_special_tokens=False)):
+            words[word] = np.array(found.ids, "<u4").tobytes()
+        for at in range(others, len(new), 5000):
+            words.update(zip(new[at : at + 5000], self._ids(new[at : at + 5000])))
+        known = self.words if words is self.words else ChainMap(words, self.words)
+        return [known[word] + known[sign] if sign else known[word] for word, sign in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, joined to bytes."""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        ids = self.known if len(self.known) + len(new) <= REMEMBERED_WORDS else dict(self.known)
-        for at in range(0, len(new), 10_000):
-            words = new[at : at + 10_000]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        new = list(set().union(*split) - self.forms.keys())
+        self.forms.update(zip(new, self._learn(new)))
+        ids = [b"".join(map(self.forms.__getitem__, forms)) for forms in split]
+        if len(self.forms) > REMEMBERED_FORMS:
+            for form in new:
+                del self.forms[form]
+        return ids
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -72,8 +108,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Da
             _ENCODERS[tokenizer] = WordEncoder(tokenizer)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), 1000):
+                rows = batch.iloc[at : at + 1000]
                 ids = [x + tail for x in _ENCODERS[tokenizer].encode(rows["text"].tolist())]
                 sizes = np.array([len(x) // 4 for x in ids], "int64")
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": ids, "n_tokens": sizes, "part": part, "before": before + sizes.cumsum() - sizes})
