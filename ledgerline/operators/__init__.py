@@ -4,7 +4,6 @@ from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.lookup import small_lookup
 from ledgerline.operators.monthly import month_range, monthly_rollup
 from ledgerline.operators.rolling import rolling_active_pairs
-from ledgerline.operators.skew import spread_join
 from ledgerline.operators.windows import with_rank, with_running_total
 
 __all__ = [
@@ -13,7 +12,6 @@ __all__ = [
     "monthly_rollup",
     "rolling_active_pairs",
     "small_lookup",
-    "spread_join",
     "with_rank",
     "with_running_total",
 ]

@@ -28,11 +28,9 @@ def rolling_active_pairs(orders: DataFrame, window_days: int = 365) -> DataFrame
     )
     reach = F.date_add("last_day_active", window_days - 1)
     last_month_start = F.add_months(F.trunc(F.date_add(reach, 1), "MM"), -1)
-    return per_month.select(
-        "customer_id",
-        F.explode(
-            F.transform(
-                F.sequence("month_start", last_month_start, F.expr("INTERVAL 1 MONTH")), F.last_day
-            )
-        ).alias("order_month"),
+    # A window shorter than a month can end before the month does; it then reaches no month end.
+    reached = per_month.withColumn("_last", last_month_start).where(F.col("_last") >= F.col("month_start"))
+    month_starts = F.sequence("month_start", "_last", F.expr("INTERVAL 1 MONTH"))
+    return reached.select(
+        "customer_id", F.explode(F.transform(month_starts, F.last_day)).alias("order_month")
     )

@@ -307,17 +307,14 @@ FROM salestaxrate tr LEFT JOIN stateprovince sp ON tr.state_province_id = sp.sta
 GROUP BY tr.state_province_id
 """
 
-TAX_COVERAGE_SQL = """
-SELECT st.country_region_code,
-       COUNT(DISTINCT tr.state_province_id) AS province_with_tax,
-       COUNT(DISTINCT sp.state_province_id) AS province,
-       CAST((200 * COUNT(DISTINCT tr.state_province_id) + COUNT(DISTINCT sp.state_province_id))
-            // (2 * COUNT(DISTINCT sp.state_province_id)) AS DOUBLE) / 100 AS perc_provinces_w_tax
-FROM salestaxrate tr
-RIGHT JOIN stateprovince sp ON tr.state_province_id = sp.state_province_id
-JOIN salesterritory st
-  ON st.territory_id = sp.territory_id AND st.country_region_code = sp.country_region_code
-GROUP BY st.country_region_code
+TAX_COVERAGE_SQL = f"""
+SELECT country_region_code, province_with_tax, province,
+       CAST((200 * province_with_tax + province) // (2 * province) AS DOUBLE) / 100 AS perc_provinces_w_tax
+FROM (
+    SELECT country_region_code, COUNT(*) AS province,
+           COUNT(*) FILTER (state_province_id IN (SELECT state_province_id FROM salestaxrate)) AS province_with_tax
+    FROM ({_MATCHED_PROVINCES_SQL}) GROUP BY country_region_code
+)
 """
 
 COUNTRY_TAX_PROFILE_SQL = f"""
@@ -332,36 +329,34 @@ SELECT m.country_region_code, m.mean_tax_rate, c.perc_provinces_w_tax
 FROM means m JOIN ({TAX_COVERAGE_SQL}) c ON c.country_region_code = m.country_region_code
 """
 
-MONTHLY_SALES_BY_TAX_RATE_SQL = """
-SELECT last_day(CAST(h.order_date AS DATE)) AS order_month, st.country_region_code,
-       st.name AS region, tr.tax_rate,
-       COUNT(DISTINCT h.sales_order_id) AS number_orders,
-       COUNT(DISTINCT h.customer_id) AS number_customers,
-       COUNT(DISTINCT h.sales_person_id) AS no_sales_persons,
-       CAST(SUM(h.total_due) AS DECIMAL(29,4)) AS total_w_tax
-FROM salesorderheader h
-JOIN salesterritory st ON h.territory_id = st.territory_id
-JOIN stateprovince sp
-  ON st.country_region_code = sp.country_region_code AND st.territory_id = sp.territory_id
-JOIN salestaxrate tr ON sp.state_province_id = tr.state_province_id
-GROUP BY 1, 2, 3, 4
+MONTHLY_SALES_BY_TAX_RATE_SQL = f"""
+SELECT last_day(CAST(order_date AS DATE)) AS order_month, country_region_code, region, tax_rate,
+       COUNT(DISTINCT sales_order_id) AS number_orders,
+       COUNT(DISTINCT customer_id) AS number_customers,
+       COUNT(DISTINCT sales_person_id) AS no_sales_persons,
+       CAST(SUM(total_due * tax_rows) AS DECIMAL(29,4)) AS total_w_tax
+FROM ({TERRITORY_TAX_MULTIPLIERS_SQL}) JOIN salesorderheader USING (territory_id)
+GROUP BY ALL
 """
 
 MONTHLY_SALES_WITH_TAX_SQL = f"""
-SELECT DISTINCT b.order_month, b.country_region_code, b.region, b.number_orders,
-       b.number_customers, b.no_sales_persons,
-       CAST(ROUND(b.total_w_tax, 0) AS BIGINT) AS total_w_tax,
-       CAST(DENSE_RANK() OVER (PARTITION BY b.country_region_code, b.region
-                               ORDER BY b.total_w_tax DESC NULLS LAST) AS BIGINT) AS country_sales_rank,
-       CAST(SUM(CAST(ROUND(b.total_w_tax, 0) AS BIGINT)) OVER (
-           PARTITION BY b.country_region_code, b.region ORDER BY b.order_month ASC NULLS FIRST
-       ) AS BIGINT) AS cumulative_sum,
-       CAST(SUM(b.tax_rate) OVER (PARTITION BY b.country_region_code) AS DOUBLE)
-           / COUNT(b.tax_rate) OVER (PARTITION BY b.country_region_code) AS mean_tax_rate,
-       c.perc_provinces_w_tax
-FROM ({MONTHLY_SALES_BY_TAX_RATE_SQL}) b
-JOIN ({TAX_COVERAGE_SQL}) c ON b.country_region_code = c.country_region_code
-ORDER BY 2, 3, 8
+WITH by_rate AS (
+    SELECT *, CAST(ROUND(total_w_tax, 0) AS BIGINT) AS whole FROM ({MONTHLY_SALES_BY_TAX_RATE_SQL})
+),
+rates AS (
+    SELECT country_region_code, CAST(SUM(tax_rate) AS DOUBLE) / COUNT(tax_rate) AS mean_tax_rate
+    FROM by_rate GROUP BY country_region_code
+),
+placed AS (
+    SELECT *, DENSE_RANK() OVER (region_rows ORDER BY total_w_tax DESC NULLS LAST) AS place,
+           SUM(whole) OVER (region_rows ORDER BY order_month ASC NULLS FIRST) AS so_far
+    FROM by_rate WINDOW region_rows AS (PARTITION BY country_region_code, region)
+)
+SELECT DISTINCT order_month, country_region_code, region, number_orders, number_customers, no_sales_persons,
+       whole AS total_w_tax, CAST(place AS BIGINT) AS country_sales_rank, CAST(so_far AS BIGINT) AS cumulative_sum,
+       mean_tax_rate, perc_provinces_w_tax
+FROM placed JOIN rates USING (country_region_code) JOIN ({TAX_COVERAGE_SQL}) USING (country_region_code)
+ORDER BY country_region_code, region, country_sales_rank
 """
 
 MONTHLY_SALES_WITH_TAX_EXACT_SQL = f"""
