@@ -4,7 +4,7 @@ Each table is read as stored, projected onto its declared columns
 (undeclared columns are ignored, missing ones read as NULL) and cast to
 the declared types with ``try_cast``.  A row is rejected when its first
 (identifying) column is NULL or when a non-NULL value cannot be held in its
-declared type.  Accepted rows are written unchanged, repeated rows
+declared type, which includes numbers that it would round.  Accepted rows are written unchanged, repeated rows
 included; rejected rows keep their original values as JSON with the
 reasons.  Each table is scanned once: both outcomes are written by one job
 into one version, split by the ``outcome`` partition column, and read back
@@ -46,9 +46,10 @@ def typed_with_reasons(raw: DataFrame, schema: T.StructType) -> DataFrame:
         if field.name in stored:
             source = F.col(field.name)
             value = source if stored[field.name] == field.dataType else source.try_cast(field.dataType)
-            reasons.append(
-                F.when(source.isNotNull() & value.isNull(), F.lit("bad_value:" + field.name))
-            )
+            lost = value.isNull()
+            if isinstance(stored[field.name], T.NumericType):  # 3.7 as an id, or a rate with too many decimals
+                lost = lost | (value.try_cast(stored[field.name]) != source)
+            reasons.append(F.when(source.isNotNull() & lost, F.lit("bad_value:" + field.name)))
         else:
             value = F.lit(None).cast(field.dataType)
         typed.append(value.alias(field.name))
@@ -78,7 +79,8 @@ def ingest_sales_tables(
 
     Each table goes to ``<out_root>/ingest/<name>`` with its accepted rows
     under ``outcome=typed`` and its rejects under ``outcome=rejected``.  The
-    counts are read back from what was written.  Passing the same
+    rows written and rejected are read back; the rows read are counted in
+    the input.  Passing the same
     ``run_key`` again resumes a stopped run without rewriting tables it
     already committed.
     """
@@ -101,7 +103,7 @@ def ingest_sales_tables(
             read_version(spark, path, _written_schema(schema)).groupBy("outcome").count().collect()
         )
         typed, rejected = written.get(TYPED, 0), written.get(REJECTED, 0)
-        return name, typed + rejected, typed, rejected
+        return name, raw.count(), typed, rejected
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
         counts = list(pool.map(ingest_one, TABLE_SCHEMAS))

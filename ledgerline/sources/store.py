@@ -49,29 +49,32 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[str, str]]:
-    """(key, path) of complete versions, oldest first."""
+    """(key, path) of all versions, complete or not, in the order they were published."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
-        if not status.isDirectory():
-            continue
         name = status.getPath().getName()
-        if not name.startswith("v=") or "." not in name:
-            continue
-        path = status.getPath().toString()
-        if _complete(spark, path):
-            found.append((name[2:].rsplit(".", 1)[0], path))
-    found.sort()
-    return found
+        if status.isDirectory() and name.startswith("v=") and name.count(".") >= 2:
+            published, rest = name[2:].split(".", 1)
+            found.append((int(published), rest.rsplit(".", 1)[0], status.getPath().toString()))
+    return [(key, path) for _, key, path in sorted(found)]
 
 
 def new_key() -> str:
-    """A version key that sorts after every earlier one."""
+    """A key for a run that does not name its own."""
     return f"{int(time.time() * 1000):015d}"
 
 
+def published_path(spark: SparkSession, table: str, key: str) -> str | None:
+    """Folder of the complete version with this key, or None."""
+    for existing_key, path in _versions(spark, table):
+        if existing_key == key and _complete(spark, path):
+            return path
+    return None
+
+
 def publish(
     df: DataFrame,
     table: str,
@@ -81,14 +84,14 @@ def publish(
     """Write ``df`` as a new complete version of ``table``; return its folder.
 
     With a ``key`` whose complete version already exists, nothing is written
-    and that version's folder is returned.
+    and that version's folder is returned.  Versions are ordered by when
+    they were published, whatever their keys.
     """
     spark = df.sparkSession
-    key = key or new_key()
-    for existing_key, path in _versions(spark, table):
-        if existing_key == key:
-            return path
-    path = f"{table.rstrip('/')}/v={key}.{uuid.uuid4().hex[:8]}"
+    existing = published_path(spark, table, key) if key else None
+    if existing:
+        return existing
+    path = f"{table.rstrip('/')}/v={time.time_ns()}.{key or new_key()}.{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,8 +101,10 @@ def publish(
 
 def latest_path(spark: SparkSession, table: str, before: str | None = None) -> str | None:
     """Folder of the newest complete version (with a key below ``before`` if given)."""
-    versions = [v for v in _versions(spark, table) if before is None or v[0] < before]
-    return versions[-1][1] if versions else None
+    for key, path in reversed(_versions(spark, table)):
+        if (before is None or key < before) and _complete(spark, path):
+            return path
+    return None
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -124,7 +129,8 @@ def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     """
     paths = {}
     for key, path in _versions(spark, table):
-        paths.setdefault(key, path)
+        if key not in paths and _complete(spark, path):
+            paths[key] = path
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths.values())

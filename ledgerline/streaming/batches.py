@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sources.store import latest_path, publish, read_version
+from ledgerline.sources.store import latest_path, publish, published_path, read_version
 
 # Key of a state version that exists before the first micro-batch.
 INITIAL_KEY = f"{0:012d}"
@@ -51,6 +51,17 @@ def state_step(
     return handle
 
 
+def run_replayed(batch: DataFrame, table: str, key: str) -> None:
+    """Run a batch whose result is already in ``table``, without keeping its output.
+
+    After a stop between publishing and Spark's own commit, Spark replays the
+    batch.  Nothing is published again, but operators that keep state must
+    still see the rows, or the restarted stream fails.
+    """
+    if published_path(batch.sparkSession, table, key):
+        batch.write.format("noop").mode("overwrite").save()
+
+
 def run_to_end(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

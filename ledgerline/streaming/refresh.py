@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import TABLE_SCHEMAS
-from ledgerline.sources.store import _fs, _versions, publish
+from ledgerline.sources.store import _complete, _fs, _versions, publish
 from ledgerline.streaming.batches import batch_key, read_file_stream, run_to_end
 from ledgerline.streaming.monthly import STATE_SCHEMA, _add_batch, monthly_facts, monthly_view
 
@@ -36,7 +36,7 @@ def month_partitions(spark: SparkSession, table: str, before: str | None = None)
     """Newest complete folder of each month partition of ``table``."""
     newest: dict[str, str] = {}
     for key, path in _versions(spark, table):
-        if before is not None and key >= before:
+        if (before is not None and key >= before) or not _complete(spark, path):
             continue
         fs, hpath = _fs(spark, path)
         for status in fs.listStatus(hpath):

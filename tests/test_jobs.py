@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.plans import batch, customers
 from ledgerline.sources import ingest
 from ledgerline.sources.schemas import TABLE_SCHEMAS
-from ledgerline.sources.store import _versions
+from ledgerline.sources.store import _versions, publish, read_latest
 from tests.compare import spark_rows
 
 
@@ -50,6 +51,25 @@ def test_ingest_rejects_bad_rows_and_reruns_cleanly(spark, tmp_path):
     assert typed.columns == TABLE_SCHEMAS["salesorderheader"].fieldNames()
 
 
+def test_ingest_rejects_numbers_that_would_be_rounded(spark):
+    # Made-up rows: an id with a fraction, and a rate with six decimals.
+    account = spark.createDataFrame([(1, 3.0), (2, 3.7)], "customer_id bigint, territory_id double")
+    reasons = ingest.typed_with_reasons(account, TABLE_SCHEMAS["customer_account"]).select("customer_id", "_reason")
+    assert sorted(map(tuple, reasons.collect())) == [(1, ""), (2, "bad_value:territory_id")]
+    rate = spark.createDataFrame([(1, Decimal("7.125000")), (2, Decimal("7.123456"))], "sales_tax_rate_id bigint, tax_rate decimal(12,6)")
+    reasons = ingest.typed_with_reasons(rate, TABLE_SCHEMAS["salestaxrate"]).select("sales_tax_rate_id", "_reason")
+    assert sorted(map(tuple, reasons.collect())) == [(1, ""), (2, "bad_value:tax_rate")]
+
+
+def test_newest_version_is_read_whatever_the_keys(spark, tmp_path):
+    table = str(tmp_path / "table")
+    publish(spark.range(1), table, key="run-1")
+    publish(spark.range(2), table)
+    assert read_latest(spark, table).count() == 2
+    publish(spark.range(3), table, key="run-1")  # a resumed run writes nothing
+    assert read_latest(spark, table).count() == 2
+
+
 def test_resumed_batch_reuses_committed_reports(spark, sf001, tmp_path):
     out = str(tmp_path)
     first = sorted(spark_rows(batch.sales_reports_batch(spark, sf001, out, run_key="run-1")))

@@ -69,6 +69,25 @@ def test_monthly_streams_equal_batch_with_late_and_repeated_rows(spark, tmp_path
     _same(ranked, sales.monthly_sales_ranked(spark, src))
 
 
+def test_streams_restart_after_a_stop_between_publishing_and_commit(spark, tmp_path):
+    src, out = small(spark), str(tmp_path / "out")
+    t = {n: spark.read.parquet(f"{src}/{n}.parquet") for n in ("salesorderheader", "salesterritory", "customer_account")}
+    feed = str(tmp_path / "feed")
+    t["salesorderheader"].repartition(2).write.parquet(feed)
+
+    def run():
+        report = monthly.stream_monthly_sales(spark, feed, t["salesterritory"], out, max_files_per_trigger=1)
+        checked = validation.stream_order_validation(spark, feed, t, out, max_files_per_trigger=1)
+        return sorted(spark_rows(report), key=repr), sorted(spark_rows(checked), key=repr)
+
+    before = run()
+    for commits in (tmp_path / "out").glob("*/_checkpoint*/commits"):  # as if stopped before the last commit
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    assert run() == before
+
+
 def test_refresh_rewrites_only_touched_months(spark, tmp_path):
     src = small(spark)
     header = spark.read.parquet(f"{src}/salesorderheader.parquet")
