@@ -26,12 +26,12 @@ from ledgerline.functions import (
 
 def test_salutation_and_full_name(spark):
     # Made-up contacts: NULL title, empty title, NULL first name, padded last name.
-    rows = [("Mr.", "Ken", "Achong"), (None, "Bo", "Reed"), ("", "Al", "Ng"), ("Dr.", None, "Cole"),
+    rows = [("Mr.", "Ivo", "Tamm"), (None, "Bo", "Reed"), ("", "Al", "Ng"), ("Dr.", None, "Cole"),
             (None, "Zoë", " Łukasz "), ("Ms.", "Ada", None)]
     df = spark.createDataFrame(rows, "title string, first_name string, last_name string")
     got = df.select(addressing_title().alias("a"), full_name().alias("f")).collect()
     assert [(r.a, r.f) for r in got] == [
-        ("Mr. Achong", "Ken Achong"),
+        ("Mr. Tamm", "Ivo Tamm"),
         ("Dear Reed", "Bo Reed"),
         (" Ng", "Al Ng"),
         ("Dr. Cole", None),
