@@ -20,7 +20,7 @@ MIN_WORDS = 5
 
 def _normal(line: Column) -> Column:
     """Lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
 
 
 def _key(text: Column) -> Column:
@@ -63,20 +63,21 @@ def _variants(lines: DataFrame) -> DataFrame:
     later ones with their distance from the end. Both hashes so agree with
     those of a line that has one word more, less or another one there.
     """
-    words = lines.select("place", F.posexplode(F.split("line", " ")).alias("at", "word"), F.size(F.split("line", " ")).alias("n"))
-    order = Window.partitionBy("place").orderBy("at")
+    # Rows that repeat a document bring its lines twice; each copy is hashed on its own.
+    lines = lines.withColumn("copy", F.monotonically_increasing_id())
+    words = lines.select("place", "copy", F.posexplode_outer(F.split("line", " ")).alias("at", "word"), F.size(F.split("line", " ")).alias("n"))
+    order = Window.partitionBy("place", "copy").orderBy("at")
     before = F.bit_xor(F.xxhash64("word", "at")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.bit_xor(F.xxhash64("word", F.col("at") - F.col("n"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     before, after = F.coalesce(before, F.lit(0)), F.coalesce(after, F.lit(0))
     own = F.xxhash64("word", F.col("at") - F.col("n"))
     last = F.when(F.col("at") == F.col("n") - 1, before.bitwiseXOR(F.xxhash64("word", "at")))  # a word may follow the last one
     kinds = F.array(
-        F.struct(F.lit(True).alias("lost"), F.col("at"), before.bitwiseXOR(after).alias("hash")),
-        F.struct(F.lit(False).alias("lost"), F.col("at"), before.bitwiseXOR(own).bitwiseXOR(after).alias("hash")),
-        F.struct(F.lit(False).alias("lost"), (F.col("at") + 1).alias("at"), last.alias("hash")),
+        F.struct(F.col("at"), before.bitwiseXOR(after).alias("hash")),
+        F.struct(F.col("at"), before.bitwiseXOR(own).bitwiseXOR(after).alias("hash")),
+        F.struct((F.col("at") + 1).alias("at"), last.alias("hash")),
     )
-    found = words.select("place", "at", "n", "word", kinds.alias("kinds"))
-    return found.select("place", F.explode("kinds").alias("kind")).select("place", "kind.*").filter("hash is not null")
+    return words.select("place", kinds.alias("kinds")).select("place", F.explode_outer("kinds").alias("kind")).select("place", "kind.*").filter("hash is not null")
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
