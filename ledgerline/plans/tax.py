@@ -5,8 +5,8 @@ territory's provinces, so an order's revenue counts once per matching tax
 row.  Here the geography side (fixed size) is first reduced to one row per
 (territory, tax rate) carrying how many tax rows have that rate; orders
 then join that small table by broadcast and revenue is multiplied by the
-count.  The result is identical, but orders are never multiplied by
-province or tax row before the shuffle.
+count.  The result is identical.  Distinct counts still see each order once
+per tax rate of its territory.
 """
 
 from __future__ import annotations
