@@ -18,9 +18,9 @@ from ledgerline.llm.frames import stored, wrapped
 MIN_WORDS = 5
 
 
-def _normal(line: Column) -> Column:
-    """Lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
+def _normal(text: Column) -> Column:
+    """Lower case, with one space between words; each line may keep one at its ends."""
+    return F.regexp_replace(F.lower(text), r"[^\S\n]{2,}|[^\S\n ]", " ")
 
 
 def _key(text: Column) -> Column:
@@ -28,11 +28,14 @@ def _key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("k1"), F.xxhash64(text, F.lit(1)).alias("k2"))
 
 
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Non-blank lines with their place; ``docs`` has ``doc_id`` and ``text``."""
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(F.struct("doc_id", "line_no").alias("place"), _normal(F.col("line")).alias("line"))
-    return lines.filter(F.length("line") > 0)
+    lines = docs.select("doc_id", F.posexplode_outer(F.split(_normal(F.col("text")), "\n")).alias("line_no", "line"))
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), F.trim("line").alias("line")).filter(F.length("line") > 0)
 
 
 def _sharing_half(firsts: DataFrame) -> DataFrame:
@@ -64,8 +67,8 @@ def _variants(lines: DataFrame) -> DataFrame:
     those of a line that has one word more, less or another one there.
     """
     # Rows that repeat a document bring its lines twice; each copy is hashed on its own.
-    lines = lines.withColumn("copy", F.monotonically_increasing_id())
-    words = lines.select("place", "copy", F.posexplode_outer(F.split("line", " ")).alias("at", "word"), F.size(F.split("line", " ")).alias("n"))
+    lines = lines.select("place", "line", _n_words(F.col("line")).alias("n"), F.monotonically_increasing_id().alias("copy"))
+    words = lines.select("place", "copy", "n", F.posexplode_outer(F.split("line", " ")).alias("at", "word"))
     order = Window.partitionBy("place", "copy").orderBy("at")
     before = F.bit_xor(F.xxhash64("word", "at")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.bit_xor(F.xxhash64("word", F.col("at") - F.col("n"))).over(order.rowsBetween(1, Window.unboundedFollowing))
@@ -97,13 +100,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     earlier line is within one edit, also if that line goes itself.
     """
     lines = _lines(docs)
-    n_words = F.length("line") - F.length(F.translate("line", " ", "")) + 1
-    places = stored(lines.select("place", _key(F.col("line")).alias("key"), n_words.alias("n_words"), _halves(F.col("line"), n_words).alias("halves")))
+    lines = lines.withColumn("n_words", _n_words(F.col("line")))
+    places = stored(lines.select("place", _key(F.col("line")).alias("key"), "n_words", _halves(F.col("line"), F.col("n_words")).alias("halves")))
     firsts = stored(places.groupBy("key", "n_words", "halves").agg(F.min("place").alias("place"), F.count("*").alias("n")))
     by_doc = _sharing_half(firsts).groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("open"))
     texts = docs.select("doc_id", "text").join(by_doc, "doc_id")
     texts = texts.select("doc_id", "open", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")).filter(F.array_contains("open", F.col("line_no")))
-    open_lines = stored(texts.select(F.struct("doc_id", "line_no").alias("place"), _normal(F.col("line")).alias("line")))
+    open_lines = stored(texts.select(F.struct("doc_id", "line_no").alias("place"), F.trim(_normal(F.col("line"))).alias("line")))
     variants = stored(_variants(open_lines))
     earliest = variants.groupBy("at", "hash").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).filter("n > 1")
     candidates = variants.join(earliest, ["at", "hash"]).filter(F.col("earlier") < F.col("place"))
