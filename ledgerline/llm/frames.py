@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,17 @@ def wrapped(df: DataFrame, keep: list[str] | None = None, **columns: Column) ->
     """
     row = F.struct(*[F.col(f"`{c}`") for c in keep or df.columns])
     return df.select(row.alias("row"), *[c.alias(n) for n, c in columns.items()])
+
+
+def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
+    """The first ``n`` rows of each group, ordered by a hash of their ``doc_id``.
+
+    ``group`` has few values. Its sizes tell which hashes can be among the
+    first; about twice ``n`` rows pass that cut, so the task that picks them
+    reads no whole group. Where large groups repeat few ids, fewer may come.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("group_size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # even over 0 to 1
+    near = rows.join(F.broadcast(sizes), group).filter(place * F.col("group_size") <= 2 * n + 50)
+    order = Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return near.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= n).select(rows.columns)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import wrapped
+from ledgerline.llm.frames import first_by_hash, wrapped
 
 #: Groups in a profile, and ranked groups of a text.
 PROFILE_SIZE = 300
@@ -94,8 +94,7 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     At most ``texts_per_language`` whole texts of each language are used.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).filter(F.col("n") <= texts_per_language)
+    chosen = first_by_hash(rows.select("doc_id", "lang"), "lang", texts_per_language)
     texts = rows.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import stored, wrapped
+from ledgerline.llm.frames import first_by_hash, stored, wrapped
 
 #: Labelled texts of each class to learn from, the first by a hash of their id.
 TEXTS_PER_CLASS = 4000
@@ -210,8 +210,7 @@ def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxici
     the same score, on the side of the class that is there.
     """
     rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("doc_id", "toxic").withColumn("n", F.row_number().over(first)).filter(F.col("n") <= texts_per_class)
+    ids = first_by_hash(rows.select("doc_id", "toxic"), "toxic", texts_per_class)
     sample = stored(rows.join(ids.select("doc_id").distinct(), "doc_id"))
     letters = Letters([r["text"][:20_000] for r in sample.select("text").limit(400).collect()])
     model = ToxicityModel(letters, np.zeros(1 << RUN_BITS, "float32"), np.zeros(WORST + 1))

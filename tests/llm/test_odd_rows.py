@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import fingerprints, html_text, language, licenses, line_dedup, mixing, near_dedup, nearest_vectors, packing, toxicity
+from ledgerline.llm.frames import first_by_hash
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row string, size long, turn int, key string, place string, fingerprint int, component_id int"
 LONG = " ".join(f"word{n % 977} and{n}" for n in range(30_000))
@@ -93,3 +94,11 @@ def test_pages(spark):
     pages = ["", None, "<p", "<article><p>Caf&eacute; &amp;\n tea &lt;b&gt;<p>ok</article><div class='comments'>no</div>"]
     found = html_text.extract_pages(spark.createDataFrame([(p,) for p in pages], "html string")).collect()
     assert [r.text for r in found] == ["", "", "", "Café & tea <b>\nok"]
+
+
+def test_first_by_hash_keeps_whole_small_groups_and_cuts_large_ones(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).cast("int").alias("toxic"))
+    found = {r["toxic"]: r["count"] for r in first_by_hash(rows, "toxic", 200).groupBy("toxic").count().collect()}
+    assert found == {0: 200, 1: 30}
+    order = [r["doc_id"] for r in rows.filter("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(200).collect()]
+    assert {r["doc_id"] for r in first_by_hash(rows, "toxic", 200).filter("toxic = 0").collect()} == set(order)
