@@ -1,10 +1,18 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Two lines are near duplicates if one word inserted, removed or replaced
-turns one into the other. Every line emits a hash for each word it could
-lose (its deletion neighbourhood); near duplicates share such a hash. All
-steps are built-in functions, and every group is reduced to its earliest
-line, so a line with a million copies makes no pairs.
+Two lines are near duplicates if few words inserted, removed or replaced turn
+one into the other: one word, or a tenth of the shorter line's words.
+
+Short lines emit a hash for each word they could lose (their deletion
+neighbourhood); near duplicates share such a hash. Long lines emit the
+smallest hashes of their word runs. An edit changes at most ``RUN_WORDS``
+runs, so with one hash more than the allowed edits can change, near
+duplicates share the smallest hash of the runs they have in common. The edit
+distance of whole lines then decides.
+
+All steps are built-in functions. Exact copies are reduced to their earliest
+line, and long lines are first compared with the earliest line of each
+bucket; only those that stay are compared with the others.
 """
 
 from __future__ import annotations
@@ -16,6 +24,12 @@ from ledgerline.llm.frames import stored, wrapped
 
 #: Lines with fewer words must repeat exactly; one edit would change too much of them.
 MIN_WORDS = 5
+#: A line may differ in one of so many words.
+WORDS_PER_EDIT = 10
+#: From this length on, more than one edit is allowed.
+LONG_WORDS = 2 * WORDS_PER_EDIT
+#: Words in a run. Lines of ``LONG_WORDS`` or more within the allowed edits have six words in a row in common.
+RUN_WORDS = 4
 
 
 def _normal(text: Column) -> Column:
@@ -44,7 +58,7 @@ def _sharing_half(firsts: DataFrame) -> DataFrame:
     One edit leaves the first or the last half of a line as it was, so no
     near duplicate is lost here.
     """
-    sides = firsts.filter(F.col("n_words") >= MIN_WORDS).select("place", F.explode("halves").alias("half"))
+    sides = firsts.filter(F.col("n_words").between(MIN_WORDS, LONG_WORDS)).select("place", F.explode("halves").alias("half"))
     shared = sides.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
     return sides.join(shared, "half", "left_semi").select("place").distinct()
 
@@ -56,7 +70,61 @@ def _halves(line: Column, n_words: Column) -> Column:
         first, last = F.call_function("substring_index", line, F.lit(" "), n), F.call_function("substring_index", line, F.lit(" "), -n)
         return [F.xxhash64(n, F.lit("first"), first), F.xxhash64(n, F.lit("last"), last)]
 
-    return F.array_distinct(F.array(*sides(F.floor(n_words / 2).cast("int")), *sides(F.floor((n_words - 1) / 2).cast("int"))))
+    both = F.array_distinct(F.array(*sides(F.floor(n_words / 2).cast("int")), *sides(F.floor((n_words - 1) / 2).cast("int"))))
+    return F.when(n_words.between(MIN_WORDS, LONG_WORDS), both)
+
+
+def _runs(line: Column, n_words: Column) -> Column:
+    """The smallest hashes of a long line's word runs, one more than the allowed edits can change."""
+    words = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+    joined = lambda a, by: F.zip_with(F.slice(a, F.lit(1), F.size(a) - by), F.slice(a, F.lit(by + 1), F.size(a) - by), lambda x, y: F.xxhash64(x, y))
+    runs = F.sort_array(F.array_distinct(joined(joined(words, 1), RUN_WORDS // 2)))
+    return F.when(n_words >= LONG_WORDS, F.slice(runs, F.lit(1), F.floor(n_words / WORDS_PER_EDIT).cast("int") * RUN_WORDS + 1))
+
+
+def _shared_runs(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Runs of distinct long lines that another one has too: ``place``, ``n``, ``run``, and the earliest line with it as ``first``."""
+    long = lines.filter(F.col("n_words") >= LONG_WORDS).select(F.struct("place", F.col("n_words").alias("n")).alias("of"), _runs(F.col("line"), F.col("n_words")).alias("runs"))
+    runs = stored(long).select("of", F.explode("runs").alias("run"))
+    several = runs.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1")
+    runs = stored(runs.join(several, "run", "left_semi").select("of.*", "run").join(firsts.select("place"), "place", "left_semi"))
+    shared = runs.groupBy("run").agg(F.min(F.struct("place", "n")).alias("first"), F.count("*").alias("lines")).filter("lines > 1")
+    return stored(runs.join(shared.drop("lines"), "run"))
+
+
+def _coded(line: Column, shift: int) -> Column:
+    """The line with one character for each word, from 20 bits of the word's hash."""
+    code = lambda w: F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(w), shift).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
+
+
+def _within_edits(a: str, b: str) -> Column:
+    """Whether two coded long lines are near duplicates; the second code rules out words that share the first."""
+    bound = F.floor(F.least(F.col(f"{a}.n"), F.col(f"{b}.n")) / WORDS_PER_EDIT).cast("int")
+    apart = [F.call_function("levenshtein", F.col(f"{a}.{c}"), F.col(f"{b}.{c}"), bound) for c in ("code", "code2")]
+    return (apart[0] >= 0) & (apart[1] >= 0)
+
+
+def _near_long(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``place`` of each long line that is a near duplicate of an earlier one.
+
+    ``runs`` has ``place``, ``n`` and ``run`` of all runs that lines share,
+    with the earliest line of each as ``first``; ``lines`` has the text.
+    """
+    coded = lines.select("place", F.struct(_n_words(F.col("line")).alias("n"), _coded(F.col("line"), 0).alias("code"), _coded(F.col("line"), 20).alias("code2")).alias("coded"))
+    coded = stored(coded)
+
+    def near(pairs: DataFrame) -> DataFrame:
+        later = pairs.distinct().join(coded.select("place", F.col("coded").alias("x")), "place")
+        both = later.join(coded.select(F.col("place").alias("earlier"), F.col("coded").alias("y")), "earlier")
+        return stored(both.filter(_within_edits("x", "y")).select("place").distinct())
+
+    alike = lambda n, m: F.abs(n - m) <= F.floor(F.least(n, m) / WORDS_PER_EDIT)
+    to_first = near(runs.filter((F.col("first.place") < F.col("place")) & alike(F.col("n"), F.col("first.n"))).select("place", F.col("first.place").alias("earlier")))
+    left = runs.join(to_first, "place", "left_anti").filter(F.col("first.place") < F.col("place")).select("place", "n", "run", "first")
+    others = runs.select(F.col("place").alias("earlier"), F.col("n").alias("m"), "run").filter(F.col("earlier") > F.col("first.place"))
+    pairs = left.join(others, "run").filter((F.col("earlier") < F.col("place")) & alike(F.col("n"), F.col("m")))
+    return to_first.union(near(pairs.select("place", "earlier")))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -97,23 +165,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier is by ``doc_id``, then by line. Case and white space do not
     count. ``near`` tells near duplicates from exact ones. A line goes if any
-    earlier line is within one edit, also if that line goes itself.
+    earlier line is within the allowed edits, also if that line goes itself.
     """
     lines = _lines(docs)
     lines = lines.withColumn("n_words", _n_words(F.col("line")))
     places = stored(lines.select("place", _key(F.col("line")).alias("key"), "n_words", _halves(F.col("line"), F.col("n_words")).alias("halves")))
     firsts = stored(places.groupBy("key", "n_words", "halves").agg(F.min("place").alias("place"), F.count("*").alias("n")))
-    by_doc = _sharing_half(firsts).groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("open"))
+    runs = _shared_runs(lines, firsts)
+    by_doc = _sharing_half(firsts).union(runs.select("place")).distinct().groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("open"))
     texts = docs.select("doc_id", "text").join(by_doc, "doc_id")
     texts = texts.select("doc_id", "open", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")).filter(F.array_contains("open", F.col("line_no")))
     open_lines = stored(texts.select(F.struct("doc_id", "line_no").alias("place"), F.trim(_normal(F.col("line"))).alias("line")))
-    variants = stored(_variants(open_lines))
+    n_words = _n_words(F.col("line"))
+    variants = stored(_variants(open_lines.filter(n_words <= LONG_WORDS)))
     earliest = variants.groupBy("at", "hash").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).filter("n > 1")
     candidates = variants.join(earliest, ["at", "hash"]).filter(F.col("earlier") < F.col("place"))
     candidates = candidates.groupBy("place").agg(F.min("earlier").alias("earlier"))
     earlier_lines = open_lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     checked = candidates.join(open_lines, "place").join(earlier_lines, "earlier").filter(one_edit_apart(F.col("line"), F.col("earlier_line")))
-    near = checked.select("place", F.lit(True).alias("near")).distinct()
+    near = checked.select("place").union(_near_long(runs, open_lines.filter(n_words >= LONG_WORDS)))
+    near = near.select("place", F.lit(True).alias("near")).distinct()
     decided = firsts.join(near, "place", "left").filter("n > 1 or near")
     decided = decided.select("key", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
     gone = places.select("place", "key").join(decided, "key").filter(F.col("near") | (F.col("place") > F.col("first")))

@@ -44,6 +44,18 @@ def test_repeated_lines_go_once(docs):
     assert texts == {(1, "One line of five words\n\n!"), (2, None), (3, ""), (5, ""), (None, "A line that repeats here")}
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    # Made-up lines of 40 words: 4 changed, 5 changed, 2 left out and 2 put in, and one close to the second only.
+    first = [f"w{n}" for n in range(40)]
+    four = [w + "x" * (n % 10 == 3) for n, w in enumerate(first)]
+    five = [w + "x" * (n % 8 == 3) for n, w in enumerate(first)]
+    moved = [*first[:7], "new", *first[8:20], *first[21:], "end"]
+    chained = [w + "y" * (n in (0, 39)) for n, w in enumerate(four)]
+    rows = [(n, " ".join(words)) for n, words in enumerate([first, four, five, moved, chained])]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.near_removed} == {1, 3, 4}
+
+
 def test_near_duplicates(docs):
     groups = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
     assert {(1, 1), (2, 2), (3, 2), (4, 4), (None, None)} <= groups

@@ -162,17 +162,19 @@ def test_license_notices(spark, sf001, docs):
     assert expected and found == expected
 
 
-def one_edit(a, b):
-    if abs(len(a) - len(b)) > 1:
-        return False
-    n, k = min(len(a), len(b)), 0
-    while k < n and a[k] == b[k]:
-        k += 1
-    return a[k + 1 :] == b[k + 1 :] or a[k:] == b[k + 1 :] or a[k + 1 :] == b[k:]
+def edits(a, b):
+    """Words inserted, removed or replaced to turn one line into the other."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
 
 
 def test_repeated_lines(spark, sf001, docs):
-    earlier, by_half, expected = {}, defaultdict(list), {}
+    """Lines within the allowed edits have a part in common: half of a short line, six words in a row of a long one."""
+    earlier, by_part, expected = {}, defaultdict(set), {}
     for d in sorted(docs, key=lambda d: d.doc_id):
         kept = []
         for line in d.text.split("\n"):
@@ -181,10 +183,15 @@ def test_repeated_lines(spark, sf001, docs):
                 kept.append(line)
                 continue
             if key not in earlier:
-                halves = {(n, side, key[:n] if side else key[len(key) - n :]) for n in (len(key) // 2, (len(key) - 1) // 2) for side in (0, 1)} if len(key) >= 5 else ()
-                earlier[key] = any(one_edit(key, other) for h in halves for other in by_half[h])
-                for h in halves:
-                    by_half[h].append(key)
+                n = len(key)
+                parts = {key[i : i + 6] for i in range(n - 5)} if n >= 20 else set()
+                if 5 <= n <= 20:
+                    parts |= {(h, side, key[:h] if side else key[n - h :]) for h in (n // 2, (n - 1) // 2) for side in (0, 1)}
+                near = set().union(*[by_part[p] for p in parts])
+                bound = {other: max(1, min(n, len(other)) // 10) for other in near}
+                earlier[key] = any(abs(n - len(other)) <= most and edits(key, other) <= most for other, most in bound.items())
+                for p in parts:
+                    by_part[p].add(key)
                 if not earlier[key]:
                     kept.append(line)
         expected[d.doc_id] = "\n".join(kept)
