@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import line_dedup, mixing, near_dedup, packing, toxicity
-from ledgerline.llm.frames import stored
+from ledgerline.llm.frames import stored, wrapped
 from ledgerline.llm.queries import toxicity_model
 
 
@@ -37,9 +37,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = near_dedup.near_duplicates(docs)
-    return found.filter(F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select("row.*")
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, so repeated rows count as duplicates,
+    different texts under one id do not, and rows without an id are grouped
+    like any other. They come last, so a row with an id is kept before them.
+    """
+    identity = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+    found = near_dedup.near_duplicates(wrapped(docs, doc_id=identity, text=F.col("text")), keep=["row"])
+    return found.filter(F.col("doc_id") == F.col("component_id")).dropDuplicates(["component_id"]).select("row.row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

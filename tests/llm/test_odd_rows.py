@@ -61,6 +61,14 @@ def test_near_duplicates(docs):
     assert {(1, 1), (2, 2), (3, 2), (4, 4), (None, None)} <= groups
 
 
+def test_one_row_is_left_of_each_group(spark, odd_dir):
+    # Made-up rows: a row loaded twice, another text under its id, and texts without an id.
+    first, second, third = (" ".join(f"{w}{n}" for n in range(50)) for w in "abc")
+    rows = [(1, first), (1, first), (1, second), (2, first), (None, first), (None, third), (None, third)]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd_dir)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, first), (1, second), (None, third)], key=str)
+
+
 def test_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(n + 1, n) for n in range(40)] + [(90, 80)], "a long, b long")
     found = {r.id: r.component_id for r in near_dedup.connected(links).collect()}
