@@ -53,4 +53,14 @@ EXAMPLES = [
         "<p><a>Third</a></p><p>Gone.</p></article><div><a>Up</a></div><div>Page 3</div>",
         "-+++++++--",
     ),
+    (
+        f"<form id='aspnetForm'><nav><a>Start</a></nav><div class='content with-sidebar'><h1>The ferry</h1><p>{_LONG}</p><p>{_MORE}</p><p>{_LONG}</p></div>"
+        "<div class='sidebar'><p>Most read today</p></div><footer>The Valley Post</footer></form>",
+        "-++++--",
+    ),
+    (
+        f"<div class='elementor-widget-container'><div class='menu'><a>Start</a></div><article><h1>The ferry</h1><p>{_LONG}</p><p>It runs again.</p></article>"
+        f"<div class='comments'><p>{_MORE}</p></div></div>",
+        "-+++-",
+    ),
 ]

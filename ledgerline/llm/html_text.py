@@ -53,6 +53,38 @@ def _is_chrome(tag: str, attributes: str, inside: list[tuple[str, int]]) -> bool
     return any(word.lower() in _HINTS for word in _WORD.findall(named))
 
 
+def _places(kinds: list[int], above: list[int], rows: list[tuple[int, float, int]]) -> tuple[list[bool], list[bool]]:
+    """Whether each part is outside the article, and whether it is in an article.
+
+    A form or a part with a telling name can also be wrapped around the whole
+    content. Its mark does not count if it holds the longest article, or most
+    of the text of a page without one, unless more text is left elsewhere.
+    """
+
+    def inside(marks: list[bool]) -> list[bool]:
+        for part in range(1, len(marks)):
+            marks[part] = marks[part] or marks[above[part]]
+        return marks
+
+    outside, article = inside([kind == 1 for kind in kinds]), inside([kind == 2 for kind in kinds])
+    words = [0] * len(kinds)
+    for n, _, part in rows:
+        words[part] += n
+    left = sum(n for n, away in zip(words, outside) if not away)
+    for part in range(len(kinds) - 1, 0, -1):
+        words[above[part]] += words[part]
+    longest = max((part for part, kind in enumerate(kinds) if kind == 2), key=lambda part: words[part], default=0)
+    wrappers = set()
+    if longest:
+        part = above[longest]
+        while part and words[longest] > left:
+            wrappers.add(part)
+            part = above[part]
+    else:
+        wrappers = {part for part, n in enumerate(words) if 2 * n > words[0]}
+    return inside([kind == 1 and part not in wrappers for part, kind in enumerate(kinds)]), article
+
+
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
     """A page's non-empty text blocks and the features of each.
 
@@ -60,8 +92,9 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
     whether the block is in a part outside the article, and in an article.
     """
     texts: list[str] = []
-    rows: list[tuple[int, float, int, int]] = []
-    parts: list[tuple[str, int]] = []  # open parts; 1 outside the article, 2 an article, 0 neither
+    rows: list[tuple[int, float, int]] = []
+    parts: list[tuple[str, int]] = []  # open parts and their numbers
+    kinds, above = [0], [0]  # of each part: 1 outside the article, 2 an article, 0 neither; and the part around it
     pieces: list[str] = []
     linked: list[str] = []
     in_link, at = False, 0
@@ -71,9 +104,8 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         if text:
             n = text.count(" ") + 1
             link = len(html.unescape(" ".join(linked)).split())
-            kinds = [kind for _, kind in parts]
             texts.append(text)
-            rows.append((n, min(1.0, link / n), int(1 in kinds), int(2 in kinds)))
+            rows.append((n, min(1.0, link / n), parts[-1][1] if parts else 0))
         pieces.clear()
         linked.clear()
 
@@ -100,13 +132,16 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             continue
         if not found[2]:
             if not found[4].endswith("/"):
-                parts.append((tag, 1 if _is_chrome(tag, found[4], parts) else 2 if tag in ("article", "main") else 0))
+                kinds.append(1 if _is_chrome(tag, found[4], parts) else 2 if tag in ("article", "main") else 0)
+                above.append(parts[-1][1] if parts else 0)
+                parts.append((tag, len(kinds) - 1))
         elif any(t == tag for t, _ in parts):
             while parts.pop()[0] != tag:
                 pass
     add(page[at:])
     close()
-    own = np.array(rows, "float64").reshape(-1, 4)
+    outside, article = _places(kinds, above, rows)
+    own = np.array([(n, link, outside[part], article[part]) for n, link, part in rows], "float64").reshape(-1, 4)
     edge = np.zeros((1, 2))
     before, after = np.vstack([edge, own[:-1, :2]])[: len(own)], np.vstack([own[1:, :2], edge])[: len(own)]
     return texts, np.hstack([own[:, :2], before, after, own[:, 2:]])

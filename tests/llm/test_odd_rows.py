@@ -116,6 +116,16 @@ def test_pages(spark):
     assert [r.text for r in found] == ["", "", "", "Café & tea <b>\nok"]
 
 
+@pytest.mark.parametrize("wrapper", ["form id='aspnetForm'", "div class='content with-sidebar'", "div class='elementor-widget-container'"])
+@pytest.mark.parametrize("part", ["article", "div"])
+def test_wrapped_pages_keep_their_article(wrapper, part):
+    # Made-up page whose whole content stands in a part that looks like a form or a widget.
+    text = [f"The {n} boats left the harbour before the storm came in, and all of them were back by the evening of the next day." for n in ("red", "blue", "old")]
+    article = f"<{part}>" + "".join(f"<p>{t}</p>" for t in text) + f"</{part}>"
+    page = f"<body><{wrapper}><nav><a>Home</a></nav>{article}<div class='comments'><p>{text[0]} Indeed.</p></div></{wrapper.split()[0]}><footer>Contact</footer></body>"
+    assert html_text.main_text(page) == "\n".join(text)
+
+
 def test_first_by_hash_keeps_whole_small_groups_and_cuts_large_ones(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).cast("int").alias("toxic"))
     found = {r["toxic"]: r["count"] for r in first_by_hash(rows, "toxic", 200).groupBy("toxic").count().collect()}
