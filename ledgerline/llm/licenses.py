@@ -37,7 +37,7 @@ TEMPLATES = [
     ("all-rights-reserved", "All rights reserved"),
     (
         "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
+        "you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version.",
     ),
@@ -54,6 +54,64 @@ TEMPLATES = [
         " the Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
         " conditions",
     ),
+    (
+        "GPL-2.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "LGPL-2.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+        " following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE"
+        " IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+        " following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the"
+        " name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+        " derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE"
+        " COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    # Titles of the full texts.
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
 
 
@@ -137,8 +195,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     spark = docs.sparkSession
     table = template_table(spark, templates)
     known = [t.asDict() for t in table.collect()]  # the template table, which the caller passes in
-    for t in known:  # notices can differ in a version only; a match must show what sets it apart
-        t["own"] = sorted(set(t["marks"]).difference(*[o["marks"] for o in known if o["license"] != t["license"]]))
+    for t in known:  # notices can differ in a version only; a match must show what sets it apart from each like it
+        rivals = [set(o["marks"]) for o in known if o["license"] != t["license"] and set(o["marks"]) & set(t["marks"])]
+        t["own"] = [sorted(apart) for o in rivals if (apart := set(t["marks"]) - o)]
     anchors = sorted(set().union(*[_anchors(t[1]) for t in templates]))
     result = "doc_id {}, license string, containment double, first_word long".format(docs.schema["doc_id"].dataType.simpleString())
     if not known:
@@ -150,14 +209,14 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     for width, span in sorted({(t["width"], _span(len(t["marks"]))) for t in known}):
         own = [(t["license"], t["marks"], t["own"]) for t in known if (t["width"], _span(len(t["marks"]))) == (width, span)]
         count = bands(span)
-        wanted = spark.createDataFrame(own, "license string, marks array<long>, own array<long>")
+        wanted = spark.createDataFrame(own, "license string, marks array<long>, own array<array<long>>")
         wanted = wanted.select("license", "marks", "own", F.posexplode(_min_hashes(F.col("marks"), count)).alias("band", "low"))
         marked = possible.filter(F.size("words") >= width).select("doc_id", _shingles("words", str(width)).alias("all"))
         starts = F.expr(f"sequence(0, greatest(size(all) - 1, 0), {span})")
         windows = marked.select("doc_id", "all", F.explode_outer(starts).alias("start"))
         windows = windows.select("doc_id", "start", F.slice("all", F.col("start") + 1, 2 * span).alias("window"))
         low = windows.select("doc_id", "start", "window", F.posexplode_outer(_min_hashes(F.col("window"), count)).alias("band", "low"))
-        hits = low.join(F.broadcast(wanted), ["band", "low"]).filter((F.size("own") == 0) | F.arrays_overlap("window", "own"))
+        hits = low.join(F.broadcast(wanted), ["band", "low"]).filter(F.forall("own", lambda apart: F.arrays_overlap("window", apart)))
         share = F.size(F.array_intersect("window", "marks")) / F.size("marks")
         hits = hits.select("doc_id", "license", "start", share.alias("containment")).filter(F.col("containment") >= CONTAINMENT)
         found = hits if found is None else found.union(hits)

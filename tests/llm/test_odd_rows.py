@@ -101,6 +101,26 @@ def test_fingerprints_and_licenses(docs):
     assert {r.license for r in licenses.scan_licenses(notice).collect()} == {"all-rights-reserved"}
 
 
+def test_notices_of_one_family_are_told_apart(spark):
+    # Made-up source files: the usual headers and conditions among other words.
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+        " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    )
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    texts = {
+        "GPL-2.0": gnu.format("", "2"), "GPL-3.0": gnu.format("", "3"), "LGPL-2.1": gnu.format("Lesser ", "2.1"), "LGPL-3.0": gnu.format("Lesser ", "3"),
+        "AGPL-3.0": gnu.format("Affero ", "3"), "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end, "ISC": isc,
+    }
+    around = " ".join(f"word{n}" for n in range(90))
+    docs = spark.createDataFrame([(name, f"{around} {text} {around}") for name, text in texts.items()], "doc_id string, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()) == sorted((name, name) for name in texts)
+
+
 def test_vectors(spark):
     rows = [(1, [0.5, 0.5]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, None), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [-0.5, 0.1]), (None, [1.0, 1.0])]
     vectors = nearest_vectors.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
