@@ -3,10 +3,9 @@
 The source's tax report joins every order to every tax row of its
 territory's provinces, so an order's revenue counts once per matching tax
 row.  Here the geography side (fixed size) is first reduced to one row per
-(territory, tax rate) carrying how many tax rows have that rate; orders
-then join that small table by broadcast and revenue is multiplied by the
-count.  The result is identical.  Distinct counts still see each order once
-per tax rate of its territory.
+(territory, tax rate) carrying how many tax rows have that rate.  Orders are
+aggregated per territory first, and only the aggregated rows meet the rates.
+The result is identical.
 """
 
 from __future__ import annotations
@@ -150,52 +149,52 @@ def country_tax_profile(spark: SparkSession, tables: Tables) -> DataFrame:
 def monthly_sales_by_tax_rate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly sales per region and tax rate; revenue counts once per matching tax row.
 
-    Revenue is summed per (month, territory) before the join to the
-    per-(territory, rate) multipliers, so the rate fan-out happens on
-    aggregated rows.  The three distinct counts come from one exploded
-    (kind, id) column and a single distinct aggregate, which Spark plans in
-    two phases hashed on the id, so even a very large month and region is
-    spread over many tasks; mixing several distinct counts with a plain sum
-    in one aggregate would instead replicate every row once per aggregate.
+    Orders are aggregated before they meet the tax rates.  Revenue is summed
+    per month and territory and then multiplied.  Distinct orders, customers
+    and salespeople can't be added up over territories, so they are counted
+    per set of territories that share a rate: one set for a region with one
+    territory, whatever its number of rates.
+
+    The three distinct counts come from one exploded (kind, id) column and a
+    single distinct aggregate, which Spark plans in two phases hashed on the
+    id, so even a very large month and region is spread over many tasks.
     """
     t = as_tables(spark, tables)
-    multipliers = small_lookup(
-        territory_tax_multipliers(spark, t).select("territory_id", "tax_rate", "tax_rows"),
+    multipliers = territory_tax_multipliers(spark, t)
+    rates = multipliers.groupBy(*REGION, "tax_rate").agg(
+        F.array_join(F.sort_array(F.collect_set("territory_id")), ",").alias("territories")
+    )
+    sets = small_lookup(
+        multipliers.join(rates, [*REGION, "tax_rate"]).select("territory_id", "territories").distinct(),
         bound=t["salestaxrate"],
     )
     sold = sold_orders(t, extra=("sales_order_id",))
     keys = ["order_month", *REGION, "tax_rate"]
-    no_count = F.lit(None).cast("bigint").alias("n")
-    no_revenue = F.lit(None).cast("decimal(38,4)").alias("revenue")
 
     revenue = (
         sold.groupBy("order_month", "territory_id", *REGION)
         .agg(F.sum("total_due").alias("territory_total"))
-        .join(multipliers, "territory_id")
+        .join(small_lookup(multipliers.select("territory_id", "tax_rate", "tax_rows"), bound=t["salestaxrate"]), "territory_id")
         .select(
             *keys,
             F.lit("r").alias("kind"),
-            no_count,
+            F.lit(None).cast("bigint").alias("n"),
             (F.col("territory_total") * F.col("tax_rows")).cast("decimal(38,4)").alias("revenue"),
         )
     )
-    ids = sold.select(
-        "order_month",
-        "territory_id",
-        *REGION,
-        F.explode(
-            F.array(
-                F.struct(F.lit("o").alias("kind"), F.col("sales_order_id").alias("id")),
-                F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id")),
-                F.struct(F.lit("s").alias("kind"), F.col("sales_person_id").alias("id")),
-            )
-        ).alias("e"),
-    ).where(F.col("e.id").isNotNull())
+    ids = F.array(
+        F.struct(F.lit("o").alias("kind"), F.col("sales_order_id").alias("id")),
+        F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id")),
+        F.struct(F.lit("s").alias("kind"), F.col("sales_person_id").alias("id")),
+    )
     counts = (
-        ids.join(multipliers, "territory_id")
-        .groupBy(*keys, F.col("e.kind").alias("kind"))
+        sold.join(sets, "territory_id")
+        .select("order_month", *REGION, "territories", F.explode(ids).alias("e"))
+        .where("e.id IS NOT NULL")
+        .groupBy("order_month", *REGION, "territories", F.col("e.kind").alias("kind"))
         .agg(F.count_distinct("e.id").cast("bigint").alias("n"))
-        .select(*keys, "kind", "n", no_revenue)
+        .join(small_lookup(rates, bound=t["salestaxrate"]), [*REGION, "territories"])
+        .select(*keys, "kind", "n", F.lit(None).cast("decimal(38,4)").alias("revenue"))
     )
 
     def count_of(kind: str):

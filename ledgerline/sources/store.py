@@ -134,3 +134,17 @@ def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths.values())
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors
+    that did.  A join whose sides are read from files also lets adaptive
+    execution split a busy key, which it can't do for a side that comes
+    straight from an aggregation.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
