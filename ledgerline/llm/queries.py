@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, html_text, language, licenses, line_dedup, mixing, near_dedup, nearest_vectors, packing, toxicity
+from ledgerline.llm import (
+    fingerprints,
+    html_text,
+    jaccard_join,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    nearest_vectors,
+    packing,
+    token_alignment,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +100,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in the documents."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with nearly the same five-word shingles."""
+    return jaccard_join.jaccard_groups(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
