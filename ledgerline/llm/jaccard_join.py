@@ -1,9 +1,10 @@
 """Find documents whose sets of word n-grams are nearly the same.
 
-All n-grams stand in one global order: by hash, with the frequent ones behind
-all others, the most frequent last. That order is cut into fragments. A pair's
-common n-grams are counted in each fragment by itself and summed per pair, so
-no step handles the whole set of a very long document at once.
+All n-grams stand in one global order: first those that only one set has, then
+the others by hash, and the frequent ones behind all, the most frequent last.
+That order is cut into fragments. A pair's common n-grams are counted in each
+fragment by itself and summed per pair, so no step handles the whole set of a
+very long document at once.
 
 The order also finds the pairs. Two sets that agree in four fifths of their
 n-grams share one of the first in the order, where the rare ones are, so only
@@ -109,16 +110,38 @@ def _with_possible_partner(docs: DataFrame, words: int, percent: int) -> DataFra
     own = alone.where("n = 1").groupBy("doc_id", "of").agg(F.count("*").alias("own"))
     without = own.where(F.col("own") > F.col("of") - _least_common(F.col("of"), percent))
     several = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")  # their texts may differ
-    return docs.join(without.join(several, "doc_id", "left_anti").select("doc_id"), "doc_id", "left_anti")
+    # Stored first, so that texts are only shuffled where the ids are too many to be sent to every task.
+    return docs.join(stored(without.join(several, "doc_id", "left_anti").select("doc_id")), "doc_id", "left_anti")
 
 
-def _ordered(sets: DataFrame) -> DataFrame:
-    """Each distinct set once, with its n-grams split into ``rare`` and ``frequent`` in the global order."""
+def _ordered(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct sets that can have a partner, with their n-grams split into ``rare`` and ``frequent``.
+
+    ``own`` is the number of n-grams that no other set has. They come first in
+    the global order and match nothing, so they are not kept. Sets with few of
+    them get a low ``node``.
+    """
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    frequent = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT))
-    late = shingles.join(frequent, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("late"))
-    split = sets.join(late, "node", "left").withColumn("frequent", F.coalesce(F.col("late.shingle"), F.array().cast("array<bigint>")))
-    return stored(split.select("node", "id", "n_shingles", F.array_except("shingles", "frequent").alias("rare"), "frequent"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+    counts = stored(counts.where((F.col("n") == 1) | (F.col("n") > FREQUENT)))
+    own = counts.where("n = 1").select(F.col("first").alias("node"), "n", "shingle")
+    late = shingles.join(counts.where("n > 1").drop("first"), "shingle").select("node", "n", "shingle")
+    marked = own.union(late).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("marked"))
+    marks = F.coalesce("marked", F.array().cast("array<struct<n:bigint,shingle:bigint>>"))
+    split = sets.join(stored(marked), "node", "left").withColumn("marks", marks)
+    split = split.withColumn("own", F.size(F.filter("marks", lambda m: m["n"] == 1)))
+    split = split.where(F.col("own") <= F.col("n_shingles") - _least_common(F.col("n_shingles"), percent))
+    return stored(
+        split.select(
+            # At most a fifth or so of a set is its own: five bits above the number that it had.
+            (F.expr("own * 31 div n_shingles") * F.lit(2**57) + F.col("node")).alias("node"),
+            "id",
+            "n_shingles",
+            "own",
+            F.array_except("shingles", F.col("marks.shingle")).alias("rare"),
+            F.filter("marks", lambda m: m["n"] > 1)["shingle"].alias("frequent"),
+        )
+    )
 
 
 def _fragments(ordered: DataFrame) -> DataFrame:
@@ -131,6 +154,10 @@ def _fragments(ordered: DataFrame) -> DataFrame:
     return cut.where(F.size("part") > 0)
 
 
+def _enough(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n_a + n_b - common)
+
+
 def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """Those of the pairs ``a``, ``b`` that have ``percent`` of their n-grams in common.
 
@@ -138,39 +165,47 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int = MIN_PER
     """
     first = fragments.select(F.col("node").alias("a"), "fragment", F.col("n_shingles").alias("n_a"), F.col("part").alias("part_a"))
     second = fragments.select(F.col("node").alias("b"), "fragment", F.col("n_shingles").alias("n_b"), F.col("part").alias("part_b"))
+    second = stored(second.join(stored(pairs.select("b").distinct()), "b", "left_semi"))
     overlaps = pairs.join(first, "a").join(second, ["b", "fragment"])
     overlaps = overlaps.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("common"))
     sums = overlaps.groupBy("a", "b").agg(F.sum("common").alias("common"), F.min("n_a").alias("n_a"), F.min("n_b").alias("n_b"))
-    return sums.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    return sums.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _close_sets(ordered: DataFrame, percent: int) -> DataFrame:
     """Links between distinct sets that connect all similar ones.
 
-    Each set is first compared with one earlier set that shares an early
-    n-gram. A large group of near copies is mostly tied together by that.
-    Afterwards only sets that share an early n-gram and are not connected yet
-    are compared, so a group of n near copies does not give n squared pairs.
+    Each set is first compared with the one that has the fewest n-grams of its
+    own among those that share an early n-gram: in a group of near copies,
+    that is the one closest to the original, and mostly ties them all
+    together. Afterwards only sets that share an early n-gram and are not
+    connected yet are compared, if the numbers of own and of shared early
+    n-grams leave room for enough common ones.
     """
-    n, rare, every = F.col("n_shingles"), F.col("rare"), F.concat("rare", "frequent")
-    early = F.slice(every, F.lit(1), (n - _least_common(n, percent) + 1).cast("int"))
-    keys = stored(ordered.select("node", n, F.explode(early).alias("shingle")))
+    n, own = F.col("n_shingles"), F.col("own")
+    early = F.slice(F.concat("rare", "frequent"), F.lit(1), (n - _least_common(n, percent) + 1 - own).cast("int"))
+    keys = stored(ordered.select("node", n, own, F.explode(early).alias("shingle")))
     fragments = _fragments(ordered)
     first = stored(keys.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("sets")).where("sets > 1").drop("sets"))
     nearest = keys.join(first, "shingle").where("node > b").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b"))
     links = stored(similar_pairs(stored(nearest), fragments, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "node")
-    placed = keys.join(groups, "node", "left").select("shingle", "node", n, F.coalesce("component_id", "node").alias("group"))
+    placed = keys.join(groups, "node", "left").select("shingle", "node", n, own, F.coalesce("component_id", "node").alias("group"))
     placed = stored(placed.join(first, "shingle", "left_semi"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("last")).where("main < last")
     mixed = stored(mixed.select("shingle", "main"))
     open_sets = placed.join(mixed, "shingle").where("group > main").drop("main")
     others = placed.join(mixed.select("shingle"), "shingle", "left_semi")
     x, y = open_sets.alias("x"), others.alias("y")
-    shorter, longer = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") > F.col("y.group")) & (100 * shorter >= percent * longer)
-    pairs = x.join(y, apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    n_x, n_y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    most = F.least(n_x - F.col("x.own"), n_y - F.col("y.own"))
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") > F.col("y.group")) & _enough(most, n_x, n_y, percent)
+    pairs = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("shared"), F.min(n_x).alias("n_x"), F.min(n_y).alias("n_y"))
+    # Common n-grams are early in both sets, or late in the one whose early ones end first.
+    late = _least_common(F.greatest("n_x", "n_y"), percent) - 1
+    pairs = pairs.where(_enough(F.col("shared") + late, F.col("n_x"), F.col("n_y"), percent)).select("a", "b")
     return links.union(similar_pairs(stored(pairs), fragments, percent))
 
 
@@ -193,7 +228,7 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = M
     sets = stored(sets.select(F.monotonically_increasing_id().alias("node"), "*", *keys))
     # Exact copies of a set are linked to the first and compared no further.
     copies = stored(sets.groupBy("k1", "k2").agg(F.min("node").alias("node"), F.min("doc_id").alias("id")))
-    ordered = _ordered(sets.join(copies.select("node", "id"), "node"))
+    ordered = _ordered(sets.join(copies.select("node", "id"), "node"), percent)
     ids = ordered.select("node", "id")
     close = _close_sets(ordered, percent).join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b")
     links = close.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
