@@ -61,7 +61,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str, rows: Column | None = None) -> toxicity.ToxicityModel:
     """A toxicity model from the labelled documents of a folder, or from some of them."""
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity.train((docs if rows is None else docs.filter(rows)).join(labels, "doc_id"))
+    return toxicity.train(docs if rows is None else docs.filter(rows), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,11 +33,10 @@ LANDMARKS = 300
 GAP = 0.6
 #: Distances of a run's later letters from its first.
 STEPS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
-LETTERS = 61  # letters with a code of their own; all others share one
-START = LETTERS + 2  # stands before each word
+SPACE, START = 1, 2  # codes of white space, and of the sign before each word; letters are their code points
 RUN_BITS = 20  # runs are numbered by a hash of so many bits
-SPACE = 255
 ROUNDS = 4
+FOLDS = 3  # parts of the labelled texts that are left out in turn
 WORST = 3  # words that decide on a text
 CHUNK = 400_000  # characters scored at once
 
@@ -47,55 +47,43 @@ def _size_norm(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1.0))
 
 
-class Letters:
-    """Codes for letters: the most frequent ones get their own, 0 is no letter."""
-
-    def __init__(self, texts: list[str]):
-        points, counts = np.unique(self.points("".join(t.lower() for t in texts)), return_counts=True)
-        letters = [int(p) for p in points[np.lexsort((points, -counts))] if chr(int(p)).isalpha()][:LETTERS]
-        self.codes = np.zeros(0x30000, "uint8")
-        for point in range(0x30000):
-            if chr(point).isalpha():
-                self.codes[point] = LETTERS + 1
-            elif chr(point).isspace():
-                self.codes[point] = SPACE
-        self.codes[letters] = np.arange(1, len(letters) + 1)
-
-    @staticmethod
-    def points(text: str) -> np.ndarray:
-        """Code points; what the table cannot hold is folded into its last entry."""
-        return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), 0x2FFFF)
-
-    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Letter codes, each letter's word, and each word's text.
-
-        Signs inside a word are skipped, and single letters in a row make up
-        one word, so spelling an insult apart does not hide it.
-        """
-        lowered = [t.lower() for t in texts]
-        codes = self.codes[self.points("\n".join(lowered))]
-        ends = np.cumsum([len(t) + 1 for t in lowered])
-        kept = np.flatnonzero((codes > 0) & (codes < SPACE))
-        if not len(kept):
-            return codes[:0], kept, kept
-        token = np.cumsum(codes == SPACE)[kept]
-        starts = np.flatnonzero(np.diff(token, prepend=-1))
-        single = np.diff(starts, append=len(kept)) == 1
-        text = np.searchsorted(ends, kept[starts], side="right")
-        joined = np.zeros(len(starts), bool)
-        joined[1:] = single[1:] & single[:-1] & (text[1:] == text[:-1])
-        word = np.cumsum(~joined) - 1
-        word = np.repeat(word, np.diff(starts, append=len(kept)))
-        heads = starts[~joined]
-        return np.insert(codes[kept], heads, START), np.insert(word, heads, np.arange(len(heads))), text[~joined]
+@cache
+def _codes() -> np.ndarray:
+    """A code for each code point: itself for letters, ``SPACE`` for white space, 0 for the rest."""
+    signs = [chr(point) for point in range(0x110000)]
+    return np.array([point if c.isalpha() else SPACE if c.isspace() else 0 for point, c in enumerate(signs)], "uint32")
+
+
+def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter codes, each letter's word, and each word's text.
+
+    Signs inside a word are skipped, and single letters in a row make up
+    one word, so spelling an insult apart does not hide it.
+    """
+    lowered = [t.lower() for t in texts]
+    codes = _codes()[np.frombuffer("\n".join(lowered).encode("utf-32-le", "replace"), "<u4")]
+    ends = np.cumsum([len(t) + 1 for t in lowered])
+    kept = np.flatnonzero(codes > SPACE)
+    if not len(kept):
+        return codes[:0], kept, kept
+    token = np.cumsum(codes == SPACE)[kept]
+    starts = np.flatnonzero(np.diff(token, prepend=-1))
+    single = np.diff(starts, append=len(kept)) == 1
+    text = np.searchsorted(ends, kept[starts], side="right")
+    joined = np.zeros(len(starts), bool)
+    joined[1:] = single[1:] & single[:-1] & (text[1:] == text[:-1])
+    word = np.cumsum(~joined) - 1
+    word = np.repeat(word, np.diff(starts, append=len(kept)))
+    heads = starts[~joined]
+    return np.insert(codes[kept], heads, START), np.insert(word, heads, np.arange(len(heads))), text[~joined]
 
 
 def _runs(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Per entry of ``STEPS``: where runs start, their numbers, and their weight."""
-    wide = codes.astype("uint32")
+    mix = np.uint32(0x01000193)
     for a, b, c in STEPS:
-        if len(wide) > c:
-            number = ((wide[:-c] * 64 + wide[a : len(wide) - c + a]) * 64 + wide[b : len(wide) - c + b]) * 64 + wide[c:]
+        if len(codes) > c:
+            number = ((codes[:-c] * mix + codes[a : len(codes) - c + a]) * mix + codes[b : len(codes) - c + b]) * mix + codes[c:]
             at = np.flatnonzero(word[:-c] == word[c:])
             yield at, ((number * np.uint32(0x9E3779B1)) >> np.uint32(32 - RUN_BITS))[at], GAP ** (c - 3)
 
@@ -104,7 +92,6 @@ def _runs(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.
 class ToxicityModel:
     """Run weights, and the logistic curve from a text's worst words to its score."""
 
-    letters: Letters
     weights: np.ndarray
     slopes: np.ndarray
     shift: float = 0.0
@@ -122,7 +109,7 @@ class ToxicityModel:
         sizes, first = np.cumsum([len(t) for t in texts]), 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + CHUNK)))
-            codes, word, text = self.letters.words(texts[first:last])
+            codes, word, text = _words(texts[first:last])
             if len(text):
                 value = self.word_values(codes, word, len(text))
                 order = np.lexsort((-value, text))
@@ -152,9 +139,9 @@ def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def _fit_words(letters: Letters, words: list[str], clean: np.ndarray, bags: list[np.ndarray], landmarks: list[int]) -> np.ndarray:
+def _fit_words(words: list[str], clean: np.ndarray, bags: list[np.ndarray], landmarks: list[int]) -> np.ndarray:
     """Run weights that set one word of each bag apart from the clean words."""
-    codes, word, text = letters.words(words)
+    codes, word, text = _words(words)
     first = np.searchsorted(text, np.arange(len(words)))  # one entry is one word here
     norm = _size_norm(np.bincount(word, minlength=len(text)))
     rows = [(word[at], run, np.full(len(at), weight)) for at, run, weight in _runs(codes, word)]
@@ -202,38 +189,22 @@ def _curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     return slopes, float(w[-1] - slopes @ mean)
 
 
-def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
-
-    At most ``texts_per_class`` whole texts of each class are used; null
-    texts and labels are left out. If a class is missing, every text gets
-    the same score, on the side of the class that is there.
-    """
-    rows = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    ids = first_by_hash(rows.select("doc_id", "toxic"), "toxic", texts_per_class)
-    sample = stored(rows.join(ids.select("doc_id").distinct(), "doc_id"))
-    letters = Letters([r["text"][:20_000] for r in sample.select("text").limit(400).collect()])
-    model = ToxicityModel(letters, np.zeros(1 << RUN_BITS, "float32"), np.zeros(WORST + 1))
-    words = sample.select("doc_id", "toxic", F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    words = stored(words.filter(F.length("word").between(3, 40)))
-    by_word = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    counts = sample.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
-    n_toxic, n_clean = int(counts.get(1, 0)), int(counts.get(0, 0))
-    if not n_toxic or not n_clean:
-        model.shift = 5.0 if n_toxic else -5.0
-        return model
+def _weights(words: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Run weights learned from the words of labelled texts: ``doc_id``, ``toxic`` and ``word``."""
+    model = ToxicityModel(np.zeros(1 << RUN_BITS, "float32"), np.zeros(WORST + 1))
+    by_word = stored(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     # Words ordered by how much more often toxic texts have them; the list is cut to a fixed length.
     lead = F.col("toxic") / n_toxic - F.col("clean") * 3 / n_clean
     suspects = by_word.withColumn("lead", lead).filter("lead > 0").orderBy(F.desc("lead"), "word").limit(TOXIC_WORDS)
     suspects = stored(suspects.select("word", "lead"))
     bags = words.filter("toxic = 1").join(suspects, "word").groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("lead", "word")), False), 1, 30).alias("words"))
-    bags = [[w["word"] for w in r["words"]] for r in bags.select("words").collect()]  # texts_per_class rows of 30 words
+    bags = [[w["word"] for w in r["words"]] for r in bags.orderBy("doc_id").select("words").collect()]  # a row of 30 words for each sampled text
     common = by_word.filter("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS // 2)
     others = by_word.filter("clean > 0").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS // 2)
     clean = sorted({r["word"] for r in common.union(others).select("word").collect()})
     known = sorted({w for bag in bags for w in bag})
     if not known or not clean:
-        return model
+        return model.weights
     number = {w: i for i, w in enumerate(known)}
     indexed = [np.array([number[w] for w in bag]) for bag in bags]
     leaders = np.bincount([bag[0] for bag in indexed], minlength=len(known))
@@ -245,15 +216,51 @@ def train(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxici
         pool = known + [w for w in part if w not in number]
         place = {w: i for i, w in enumerate(pool)}
         landmarks = [place[w] for w in marks] + list(range(len(known), len(pool)))[: LANDMARKS // 3]
-        model.weights = _fit_words(letters, pool, np.array([place[w] for w in part]), indexed, landmarks)
+        model.weights = _fit_words(pool, np.array([place[w] for w in part]), indexed, landmarks)
         worst = np.argsort(-model.worst(clean)[:, 0], kind="stable")[:2000]
         part = sorted({clean[i] for i in worst} | set(part[:4000]))
+    return model.weights
+
+
+def _worst_words(texts: DataFrame, weights: np.ndarray) -> pd.DataFrame:
+    """The values of each text's worst words, with its label: a few numbers for each sampled text."""
+    model = ToxicityModel(weights, np.zeros(WORST + 1))
 
     @F.pandas_udf("array<double>")
     def highest(texts: pd.Series) -> pd.Series:
         return pd.Series(list(model.worst(texts.tolist())))
 
-    seen = sample.select(highest("text").alias("worst"), "toxic").toPandas()  # a few numbers for each sampled text
+    return texts.select(highest("text").alias("worst"), "toxic").toPandas()
+
+
+def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) that ``labels`` calls ``toxic`` (1) or not (0).
+
+    At most ``texts_per_class`` whole texts of each class are used. They are
+    chosen by their labels alone, so no other text is moved. Null texts and
+    labels are left out. If a class is missing, every text gets the same
+    score, on the side of the class that is there.
+
+    Words that a machine was trained on look cleaner or worse to it than new
+    ones do. The curve from word values to scores is therefore fitted on texts
+    that took no part: each third is valued by a machine trained on the others.
+    """
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = stored(first_by_hash(known, "toxic", texts_per_class).distinct())
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text IS NOT NULL")  # 2 * texts_per_class ids
+    sample = stored(sample.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))))
+    words = sample.select("doc_id", "toxic", "fold", F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    words = stored(words.filter(F.length("word").between(3, 40)))
+    sizes = {(r["fold"], r["toxic"]): r["count"] for r in sample.groupBy("fold", "toxic").count().collect()}
+    count = lambda toxic, without=None: sum(n for (fold, t), n in sizes.items() if t == toxic and fold != without)
+    model = ToxicityModel(np.zeros(1 << RUN_BITS, "float32"), np.zeros(WORST + 1))
+    if not count(1) or not count(0):
+        model.shift = 5.0 if count(1) else -5.0
+        return model
+    model.weights = _weights(words, count(1), count(0))
+    folds = [n for n in range(FOLDS) if count(1, n) and count(0, n)]
+    seen = [_worst_words(sample.filter(F.col("fold") == n), _weights(words.filter(F.col("fold") != n), count(1, n), count(0, n))) for n in folds]
+    seen = pd.concat(seen) if len(folds) == FOLDS else _worst_words(sample, model.weights)
     model.slopes, model.shift = _curve(np.stack(seen["worst"].to_numpy()), seen["toxic"].to_numpy() == 1)
     return model
 

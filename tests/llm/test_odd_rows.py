@@ -87,9 +87,9 @@ def test_classifiers(spark, docs):
     found = {r.row.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, profiles).collect()}
     assert found[2] == found[3] == ("und", 0.0) and found[4][0] == "en"
     assert language.identify(docs, language.learn_profiles(docs.limit(0))).filter("lang_pred != 'und'").count() == 0
-    model = toxicity.train(docs.withColumn("toxic", F.lit(0)))
+    model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert {r.predicted for r in toxicity.score(docs, model).collect()} == {0}
-    assert toxicity.score(docs, toxicity.train(docs.limit(0).withColumn("toxic", F.lit(0)))).count() == len(ROWS)
+    assert toxicity.score(docs, toxicity.train(docs.limit(0), docs.select("doc_id", F.lit(0).alias("toxic")).limit(0))).count() == len(ROWS)
 
 
 def test_fingerprints_and_licenses(docs):
