@@ -13,6 +13,9 @@ from ledgerline.sources.store import latest_path, publish, published_path, read_
 # Key of a state version that exists before the first micro-batch.
 INITIAL_KEY = f"{0:012d}"
 
+# Keeps what a stream has seen on disk, with only a part of it in executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_key(batch_id: int) -> str:
     """Version key of the state after micro-batch ``batch_id`` (sorts after INITIAL_KEY)."""
@@ -80,7 +83,13 @@ def run_to_end(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    conf, provider = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    previous = conf.get(provider, None)
+    conf.set(provider, STATE_STORE)  # a stream takes its settings over when it starts
+    try:
+        query = writer.start()
+    finally:
+        conf.unset(provider) if previous is None else conf.set(provider, previous)
     if available_now:
         query.awaitTermination()
     return query
