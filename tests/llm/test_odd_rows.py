@@ -152,3 +152,10 @@ def test_first_by_hash_keeps_whole_small_groups_and_cuts_large_ones(spark):
     assert found == {0: 200, 1: 30}
     order = [r["doc_id"] for r in rows.filter("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(200).collect()]
     assert {r["doc_id"] for r in first_by_hash(rows, "toxic", 200).filter("toxic = 0").collect()} == set(order)
+
+
+def test_quotes_open_a_string_only_after_an_equals_sign():
+    first, second = "It was nice that day, and it's good to remember how we all sat there.", "Nobody wanted to leave before the sun had gone down behind the hills."
+    page = f"<html><body><article><p title=don't>{first}</p><p class=\"lead>{second}</p></article></body></html>"
+    assert html_text.main_text(page.replace('class="lead', "class=lead")) == f"{first}\n{second}"
+    assert "class=" not in html_text.main_text(page)
