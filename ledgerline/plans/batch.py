@@ -117,6 +117,16 @@ def merge_order_revisions_job(
     return read_version(spark, path)
 
 
+def order_history_job(
+    spark: SparkSession, tables: Tables, out_root: str | None = None, run_key: str | None = None
+) -> DataFrame:
+    """Write every state that orders have had, with its period, and return the table."""
+    t = as_tables(spark, tables)
+    root = (out_root or work_root(spark)) + "/order_history"
+    path = publish(orders.order_history(spark, t), root, key=run_key)
+    return read_version(spark, path)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables (used as a test oracle).
 # ---------------------------------------------------------------------------

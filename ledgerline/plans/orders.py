@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import activity_status, minus_days, month_end, whole_units
@@ -92,6 +92,28 @@ def merge_order_revisions(spark: SparkSession, tables: Tables) -> DataFrame:
     return apply_revisions(t["salesorderheader"], t["order_revision"])
 
 
+def order_history(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every state an order has had, with the period from ``valid_from`` up to ``valid_to`` in which it held.
+
+    A row is known from its ``modified_date`` on.  It was its order's state
+    unless a row that beats it was known by then.  A delete ends the state
+    before it and is not a state itself.  ``valid_to`` is NULL for the
+    orders of ``merge_order_revisions``.  Both windows and the removal of
+    repeated rows work on one distribution by order.
+    """
+    t = as_tables(spark, tables)
+    rows = _change_rows(t["salesorderheader"], t["order_revision"]).repartition("sales_order_id")
+    rows = rows.dropDuplicates(["sales_order_id", "revision_number", "_from_feed", "modified_date"])
+    strength = F.struct("revision_number", "_from_feed")
+    of_order = Window.partitionBy("sales_order_id").orderBy("modified_date")
+    known = of_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = rows.withColumn("_strongest", F.max(strength).over(known)).where(strength == F.col("_strongest"))
+    states = states.withColumn("valid_to", F.lead("modified_date").over(of_order))
+    others = [c for c in ORDER_COLUMNS if c not in ("sales_order_id", "revision_number", "modified_date")]
+    kept = states.where(~F.col("change_op").eqNullSafe("delete"))
+    return kept.select("sales_order_id", "revision_number", F.col("modified_date").alias("valid_from"), "valid_to", *others)
+
+
 def order_revision_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per order in the revision feed: header and final revision, stale count and outcome."""
     t = as_tables(spark, tables)
@@ -186,6 +208,25 @@ SELECT {_ORDER_LIST} FROM ({_WINNERS_SQL}) w
 WHERE change_op IS DISTINCT FROM 'delete'
 """
 
+ORDER_HISTORY_SQL = f"""
+WITH rows AS (
+    SELECT DISTINCT {_ORDER_LIST}, 'upsert' AS change_op, 0 AS from_feed FROM salesorderheader
+    UNION ALL
+    SELECT DISTINCT {_ORDER_LIST}, change_op, 1 AS from_feed FROM order_revision
+),
+states AS (
+    SELECT * FROM rows r WHERE NOT EXISTS (
+        SELECT 1 FROM rows b
+        WHERE b.sales_order_id = r.sales_order_id AND b.modified_date <= r.modified_date
+          AND (b.revision_number > r.revision_number OR (b.revision_number = r.revision_number AND b.from_feed > r.from_feed))
+    )
+),
+periods AS (SELECT *, LEAD(modified_date) OVER (PARTITION BY sales_order_id ORDER BY modified_date) AS valid_to FROM states)
+SELECT sales_order_id, revision_number, modified_date AS valid_from, valid_to,
+       {", ".join(c for c in ORDER_COLUMNS if c not in ("sales_order_id", "revision_number", "modified_date"))}
+FROM periods WHERE change_op IS DISTINCT FROM 'delete'
+"""
+
 ORDER_REVISION_AUDIT_SQL = f"""
 WITH feed AS (SELECT DISTINCT sales_order_id, revision_number FROM order_revision),
 hdr AS (SELECT sales_order_id, MAX(revision_number) AS header_revision
