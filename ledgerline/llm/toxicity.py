@@ -4,8 +4,9 @@ The kernel compares two words by the runs of four letters that they share in
 order, with a gap allowed and gaps lowering the weight, so ``idiot``,
 ``id-iot`` and ``idxiot`` stay close. The start of a word counts as a letter. Nyström landmarks turn the kernel into
 a bounded set of features. Labels are given per text, not per word, so the
-machine is trained on the worst word of each toxic text against the words of
-clean texts, and chooses those worst words anew in every round.
+machine starts from the words that toxic texts hold more often than chance
+explains, against the words of clean texts. In every round it adds the worst
+word of each toxic text, if that word looks toxic to it by then.
 
 With the landmarks fixed, a word's decision value is a sum of one weight per
 run of letters. Whole texts are scored by looking these weights up.
@@ -36,6 +37,10 @@ STEPS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 SPACE, START = 1, 2  # codes of white space, and of the sign before each word; letters are their code points
 RUN_BITS = 20  # runs are numbered by a hash of so many bits
 ROUNDS = 4
+#: Standard errors by which a word's share of toxic texts must exceed its share of clean ones to be sure.
+SURE = 6.0
+#: Decision value from which a toxic text's worst word joins the sure ones in training; those reach about 1.
+ALIKE = 0.5
 FOLDS = 3  # parts of the labelled texts that are left out in turn
 WORST = 3  # words that decide on a text
 CHUNK = 400_000  # characters scored at once
@@ -139,8 +144,12 @@ def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def _fit_words(words: list[str], clean: np.ndarray, bags: list[np.ndarray], landmarks: list[int]) -> np.ndarray:
-    """Run weights that set one word of each bag apart from the clean words."""
+def _fit_words(words: list[str], clean: np.ndarray, bags: list[np.ndarray], sure: np.ndarray, landmarks: list[int]) -> np.ndarray:
+    """Run weights that set the sure words of the bags, and what looks like them, apart from the clean words.
+
+    ``sure`` tells for each word in a bag whether it is one. Without any, each
+    bag's first word takes their place.
+    """
     codes, word, text = _words(words)
     first = np.searchsorted(text, np.arange(len(words)))  # one entry is one word here
     norm = _size_norm(np.bincount(word, minlength=len(text)))
@@ -159,15 +168,17 @@ def _fit_words(words: list[str], clean: np.ndarray, bags: list[np.ndarray], land
     keep = value > 1e-6 * value.max()
     root = vector[:, keep] / np.sqrt(value[keep])
     features = np.column_stack([similar @ root, np.ones(len(words))])
-    chosen = np.array([bag[0] for bag in bags])
+    certain = np.concatenate([bag[sure[bag]] for bag in bags])
+    chosen = certain if len(certain) else np.array([bag[0] for bag in bags])
     for _ in range(ROUNDS):
         positive, times = np.unique(chosen, return_counts=True)
         x = np.concatenate([features[positive], features[clean]])
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(clean))])
-        cost = np.concatenate([times * 200.0 / len(bags), np.full(len(clean), 200.0 / len(clean))]) * 10
+        cost = np.concatenate([times * 200.0 / len(chosen), np.full(len(clean), 200.0 / len(clean))]) * 10
         w = _newton(x, y, cost)
         value = features @ w
-        chosen = np.array([bag[np.argmax(value[bag])] for bag in bags])
+        worst = np.array([bag[np.argmax(value[bag])] for bag in bags])
+        chosen = np.concatenate([certain, worst[value[worst] > ALIKE] if len(certain) else worst])
     weights = np.zeros(1 << RUN_BITS, "float32")
     weights[kinds] = (root @ w[:-1]) @ marks
     return weights
@@ -195,19 +206,24 @@ def _weights(words: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     by_word = stored(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     # Words ordered by how much more often toxic texts have them; the list is cut to a fixed length.
     lead = F.col("toxic") / n_toxic - F.col("clean") * 3 / n_clean
-    suspects = by_word.withColumn("lead", lead).filter("lead > 0").orderBy(F.desc("lead"), "word").limit(TOXIC_WORDS)
-    suspects = stored(suspects.select("word", "lead"))
-    bags = words.filter("toxic = 1").join(suspects, "word").groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("lead", "word")), False), 1, 30).alias("words"))
-    bags = [[w["word"] for w in r["words"]] for r in bags.orderBy("doc_id").select("words").collect()]  # a row of 30 words for each sampled text
+    share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    sure = F.col("toxic") / n_toxic - F.col("clean") / n_clean > SURE * error
+    suspects = by_word.select("word", lead.alias("lead"), sure.alias("sure")).filter("lead > 0").orderBy(F.desc("lead"), "word").limit(TOXIC_WORDS)
+    suspects = stored(suspects)
+    bags = words.filter("toxic = 1").join(suspects, "word").groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("lead", "word", "sure")), False), 1, 30).alias("words"))
+    bags = [r["words"] for r in bags.orderBy("doc_id").select("words").collect()]  # a row of 30 words for each sampled text
     common = by_word.filter("clean > 0").orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS // 2)
     others = by_word.filter("clean > 0").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS // 2)
     clean = sorted({r["word"] for r in common.union(others).select("word").collect()})
-    known = sorted({w for bag in bags for w in bag})
+    evidence = {w["word"]: w["sure"] for bag in bags for w in bag}
+    known = sorted(evidence)
     if not known or not clean:
         return model.weights
     number = {w: i for i, w in enumerate(known)}
-    indexed = [np.array([number[w] for w in bag]) for bag in bags]
-    leaders = np.bincount([bag[0] for bag in indexed], minlength=len(known))
+    indexed = [np.array([number[w["word"]] for w in bag]) for bag in bags]
+    certain = np.array([evidence[w] for w in known])
+    leaders = np.bincount([bag[0] for bag in indexed], minlength=len(known)) + len(indexed) * certain
     marks = [known[i] for i in np.argsort(-leaders, kind="stable")[: LANDMARKS * 2 // 3]]
     rng = np.random.default_rng(5)
     # The first machine meets a part of the clean words; the next one those that looked worst to it.
@@ -216,7 +232,7 @@ def _weights(words: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
         pool = known + [w for w in part if w not in number]
         place = {w: i for i, w in enumerate(pool)}
         landmarks = [place[w] for w in marks] + list(range(len(known), len(pool)))[: LANDMARKS // 3]
-        model.weights = _fit_words(pool, np.array([place[w] for w in part]), indexed, landmarks)
+        model.weights = _fit_words(pool, np.array([place[w] for w in part]), indexed, certain, landmarks)
         worst = np.argsort(-model.worst(clean)[:, 0], kind="stable")[:2000]
         part = sorted({clean[i] for i in worst} | set(part[:4000]))
     return model.weights
