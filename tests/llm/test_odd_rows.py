@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import fingerprints, html_text, language, licenses, line_dedup, mixing, near_dedup, nearest_vectors, packing, toxicity
-from ledgerline.llm.frames import first_by_hash
+from ledgerline.llm.frames import first_by_hash, shared_folder
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row string, size long, turn int, key string, place string, fingerprint int, component_id int"
 LONG = " ".join(f"word{n % 977} and{n}" for n in range(30_000))
@@ -44,6 +46,16 @@ def test_repeated_lines_go_once(docs):
     assert texts == {(1, "One line of five words\n\n!"), (2, None), (3, ""), (5, ""), (None, "A line that repeats here")}
 
 
+def test_word_runs_that_occur_once_are_not_stored(spark):
+    # Made-up lines of 100 numbers that have no run of words in common.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda w: F.xxhash64("doc_id", w)), " ")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert sum(p.stat().st_size for p in set(folder.rglob("*.parquet")) - before) < 500_000
+
+
 def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
     # Made-up lines of 40 words: 4 changed, 5 changed, 2 left out and 2 put in, and one close to the second only.
     first = [f"w{n}" for n in range(40)]
