@@ -1,11 +1,11 @@
 """Keep every customer's last order date and activity status current.
 
-The state holds one row per customer with the latest order date seen.
-Each micro-batch reduces its rows per customer and merges them with
-``max``, which is idempotent, so a replayed batch cannot change the
-result.  Status depends on the anchor (latest order over all rows), which
-a later batch can move; it is therefore derived from the state after each
-batch, turning earlier Active customers Inactive when needed.
+Each micro-batch adds one row per customer in it, with the latest order
+date it holds.  Readers merge what all batches added with ``max``, which is
+idempotent, so a replayed batch cannot change the result.  Status depends on
+the anchor (latest order over all rows), which a later batch can move; it is
+therefore derived when the table is read, turning earlier Active customers
+Inactive when needed.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import activity_status, minus_days
 from ledgerline.sources.schemas import TABLE_SCHEMAS
-from ledgerline.sources.store import work_root
-from ledgerline.streaming.batches import read_file_stream, read_state, run_to_end, state_step
+from ledgerline.sources.store import read_all, work_root
+from ledgerline.streaming.batches import append_step, read_file_stream, run_to_end
 
 STATE_SCHEMA = T.StructType(
     [
@@ -27,10 +27,8 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    latest = batch.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
-    rows = latest if previous is None else previous.unionByName(latest)
-    return rows.groupBy("customer_id").agg(F.max("last_order_date").alias("last_order_date"))
+def _latest(rows: DataFrame, date: str) -> DataFrame:
+    return rows.groupBy("customer_id").agg(F.max(date).alias("last_order_date"))
 
 
 def activity_view(state: DataFrame, days: int = 365) -> DataFrame:
@@ -52,5 +50,5 @@ def stream_customer_activity(
     orders = read_file_stream(
         spark, order_folder, TABLE_SCHEMAS["salesorderheader"], max_files_per_trigger
     ).select("customer_id", "order_date")
-    run_to_end(orders, state_step(state_table, STATE_SCHEMA, _merge), root + "/_checkpoint")
-    return activity_view(read_state(spark, state_table, STATE_SCHEMA), days)
+    run_to_end(orders, append_step(state_table, lambda batch: _latest(batch, "order_date")), root + "/_checkpoint")
+    return activity_view(_latest(read_all(spark, state_table, STATE_SCHEMA), "last_order_date"), days)

@@ -166,3 +166,13 @@ def test_current_orders_batch_writes_only_its_own_orders(spark, tmp_path):
     assert current_orders.stream_current_orders(spark, header, feed, out).count() == 3
     written = read_version(spark, latest_path(spark, f"{out}/stream_current_orders/state"))
     assert [r.sales_order_id for r in written.collect()] == [2]
+
+
+def test_activity_batch_writes_only_its_own_customers(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for n in (1, 2):
+        rows = [order(n, n, None, 1, "2021-01-05", "10.00")]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["salesorderheader"]).write.parquet(f"{feed}/b={n}")
+        assert activity.stream_customer_activity(spark, feed, out).count() == n
+    written = read_version(spark, latest_path(spark, f"{out}/stream_customer_activity/state"))
+    assert [r.customer_id for r in written.collect()] == [2]
