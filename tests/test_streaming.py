@@ -158,6 +158,21 @@ def test_validation_stream_equals_batch(spark, tmp_path):
     _same(result, quality.validate_sales_orders(spark, src))
 
 
+def test_micro_batches_open_few_state_partitions(spark, tmp_path):
+    src, out = small(spark), tmp_path / "out"
+    territories = spark.read.parquet(f"{src}/salesterritory.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        monthly.stream_monthly_sales_ranked(spark, f"{src}/salesorderheader[.]parquet", territories, str(out))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    root = out / "stream_monthly_sales"
+    partitions = [p for p in (root / "_checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_current_orders_batch_writes_only_its_own_orders(spark, tmp_path):
     header = spark.createDataFrame([order(n, 1, None, 1, "2021-01-05", "10.00") for n in (1, 2, 3)], TABLE_SCHEMAS["salesorderheader"])
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
