@@ -158,7 +158,7 @@ def test_validation_stream_equals_batch(spark, tmp_path):
     _same(result, quality.validate_sales_orders(spark, src))
 
 
-def test_micro_batches_open_few_state_partitions(spark, tmp_path):
+def test_micro_batches_open_few_state_partitions_and_write_one_state_file(spark, tmp_path):
     src, out = small(spark), tmp_path / "out"
     territories = spark.read.parquet(f"{src}/salesterritory.parquet")
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -171,6 +171,8 @@ def test_micro_batches_open_few_state_partitions(spark, tmp_path):
     root = out / "stream_monthly_sales"
     partitions = [p for p in (root / "_checkpoint/state/0").iterdir() if p.name.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(list(root.glob("state/v=*/*.parquet"))) == 1
+    assert len(list(root.glob("monthly_sales_ranked/v=*/*.parquet"))) == 1
 
 
 def test_current_orders_batch_writes_only_its_own_orders(spark, tmp_path):
