@@ -175,6 +175,22 @@ def test_micro_batches_open_few_state_partitions_and_write_one_state_file(spark,
     assert len(list(root.glob("monthly_sales_ranked/v=*/*.parquet"))) == 1
 
 
+def test_validation_looks_at_each_batch_once_for_both_tables(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def counted(*args, **settings):
+        seen.append(run_to_end(*args, **settings))
+        return seen[-1]
+
+    run_to_end = validation.run_to_end
+    monkeypatch.setattr(validation, "run_to_end", counted)
+    rows = [order(n, 1, None, 1, "2021-01-05", "10.00") for n in range(1, 6)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["salesorderheader"]).write.parquet(str(tmp_path / "feed"))
+    lookups = {name: spark.read.parquet(f"{small(spark)}/{name}.parquet") for name in ("customer_account", "salesterritory")}
+    validation.stream_order_validation(spark, str(tmp_path / "feed"), lookups, str(tmp_path / "out"))
+    assert [query.recentProgress[0].stateOperators[0].numRowsUpdated for query in seen] == [5, 5]
+
+
 def test_current_orders_batch_writes_only_its_own_orders(spark, tmp_path):
     header = spark.createDataFrame([order(n, 1, None, 1, "2021-01-05", "10.00") for n in (1, 2, 3)], TABLE_SCHEMAS["salesorderheader"])
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
