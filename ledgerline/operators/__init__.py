@@ -1,7 +1,7 @@
 """Reusable DataFrame transforms that the reports are built from."""
 
 from ledgerline.operators.components import connected_components, links_within_groups
-from ledgerline.operators.distinct_rows import distinct_lines, distinct_orders
+from ledgerline.operators.distinct_rows import distinct_lines, distinct_orders, tasks_for
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.operators.lookup import small_lookup
 from ledgerline.operators.monthly import month_range, monthly_rollup
@@ -20,6 +20,7 @@ __all__ = [
     "rolling_active_pairs",
     "score_bounds",
     "small_lookup",
+    "tasks_for",
     "with_rank",
     "with_running_total",
 ]

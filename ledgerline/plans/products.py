@@ -1,8 +1,9 @@
 """What is sold: products per month and region, products bought together, and lines against headers.
 
 Order lines and order headers both grow with the business, so they are dealt
-out by order once; removing repeated loads, joining the two and adding up an
-order's lines all happen on that one distribution.  Products are looked up
+out by order, to more tasks the more rows there are; removing repeated lines,
+joining the two and adding up an order's lines all happen on that one
+distribution.  Products are looked up
 after aggregation.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_end
-from ledgerline.operators import distinct_lines, distinct_orders, small_lookup
+from ledgerline.operators import distinct_lines, distinct_orders, small_lookup, tasks_for
 from ledgerline.sources import as_tables
 from ledgerline.sources.store import written_once
 
@@ -37,8 +38,10 @@ def monthly_product_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     regions = small_lookup(
         t["salesterritory"].select("territory_id", "country_region_code", F.col("name").alias("region"))
     )
+    tasks = tasks_for(t["salesorderdetail"])
     orders = distinct_orders(t["salesorderheader"], "customer_id", "territory_id", "order_date")
-    lines = distinct_lines(t["salesorderdetail"], "product_id", "order_qty", "unit_price")
+    orders = orders.repartition(tasks, "sales_order_id")
+    lines = distinct_lines(t["salesorderdetail"], tasks, "product_id", "order_qty", "unit_price")
     of_order = lines.groupBy("sales_order_id", "product_id").agg(
         F.sum(F.col("order_qty").cast("bigint")).alias("quantity"), _lines_total().alias("revenue")
     )
@@ -110,7 +113,8 @@ def order_line_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     and territory sales.
     """
     t = as_tables(spark, tables)
-    lines = distinct_lines(t["salesorderdetail"], "order_qty", "unit_price")
+    tasks = tasks_for(t["salesorderdetail"])
+    lines = distinct_lines(t["salesorderdetail"], tasks, "order_qty", "unit_price")
     lines = lines.groupBy("sales_order_id").agg(_lines_total().alias("lines_total"), F.lit(True).alias("has_lines"))
     orders = distinct_orders(t["salesorderheader"], "sub_total").withColumn("has_header", F.lit(True))
     both = lines.join(orders, "sales_order_id", "full")
