@@ -113,10 +113,11 @@ def order_line_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     and territory sales.
     """
     t = as_tables(spark, tables)
-    tasks = tasks_for(t["salesorderdetail"])
+    tasks = tasks_for(t["salesorderdetail"], t["salesorderheader"])
     lines = distinct_lines(t["salesorderdetail"], tasks, "order_qty", "unit_price")
     lines = lines.groupBy("sales_order_id").agg(_lines_total().alias("lines_total"), F.lit(True).alias("has_lines"))
-    orders = distinct_orders(t["salesorderheader"], "sub_total").withColumn("has_header", F.lit(True))
+    orders = distinct_orders(t["salesorderheader"], "sub_total").repartition(tasks, "sales_order_id")
+    orders = orders.withColumn("has_header", F.lit(True))
     both = lines.join(orders, "sales_order_id", "full")
     nothing = F.lit(0).cast("decimal(38,4)")
     issue = (
