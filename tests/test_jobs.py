@@ -95,3 +95,16 @@ def test_merge_job_is_repeatable(spark, sf001, tmp_path):
     first = batch.merge_order_revisions_job(spark, sf001, out).count()
     second = batch.merge_order_revisions_job(spark, sf001, out).count()
     assert first == second
+
+
+def test_ingest_writes_both_outcomes_without_sorting(spark, tmp_path, monkeypatch):
+    settings = []
+
+    def seen(rows, *args, **names):
+        settings.append(rows.sparkSession.conf.get(ingest.OPEN_FILES))
+        return publish(rows, *args, **names)
+
+    monkeypatch.setattr(ingest, "publish", seen)
+    before = spark.conf.get(ingest.OPEN_FILES)
+    ingest.ingest_sales_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path))
+    assert set(settings) == {"2"} and spark.conf.get(ingest.OPEN_FILES) == before
