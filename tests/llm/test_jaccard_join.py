@@ -74,3 +74,19 @@ def test_texts_that_share_an_id_link_together(spark):
     rows = [(5, "a b c d e f"), (5, "u v w x y z"), (6, "A b c d e f"), (2, "u v w x y z")]
     found = jaccard_join.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(2, 2), (5, 2), (6, 2)}
+
+
+def test_sets_that_only_share_passages_are_not_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    passages = [" ".join(f"w{rng.randrange(5000)}" for _ in range(25)) for _ in range(10)]
+    docs = [(n, " ".join(chosen)) for n, chosen in enumerate(combinations(passages, 7))]  # two share six of eight at most
+    compared, count = [], jaccard_join.similar_pairs
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return count(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", counted)
+    found = jaccard_join.jaccard_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == brute_force(docs)
+    assert compared[1] < len(docs)
